@@ -32,7 +32,7 @@ from dimforge.plans.entities import (
     EntitySpec,
     entity_dimension,
 )
-from dimforge.sources.storage import materialize
+from dimforge.plans.star import Sink, scratch_sink
 from dimforge.sources.tables import read_raw_sales
 
 COUNTRY_COLUMNS = ("customer_country", "seller_country", "store_country", "supplier_country")
@@ -280,13 +280,13 @@ def snow_table(raw: DataFrame, name: str, t: dict, rows: dict) -> DataFrame:
     return builders[name](raw, t, rows)
 
 
-def build_snowflake(spark: SparkSession, raw: DataFrame, label: str = "snowflake") -> Model:
-    """Build and materialise every snowflake table, parents first."""
+def build_snowflake(spark: SparkSession, raw: DataFrame, sink: Sink | None = None) -> Model:
+    """Build every snowflake table, parents first, each through ``sink``."""
+    sink = sink or scratch_sink(spark, "snowflake")
     tables: dict[str, DataFrame] = {}
     rows: dict[str, int] = {}
     for name in SNOW_BUILD_ORDER:
-        m = materialize(spark, snow_table(raw, name, tables, rows), label, name)
-        tables[name], rows[name] = m.df, m.rows
+        tables[name], rows[name] = sink(name, snow_table(raw, name, tables, rows))
     return Model(tables, rows)
 
 

@@ -8,6 +8,8 @@ ascending for dense surrogate keys.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,19 +103,32 @@ def star_fact(
     return staged.select(*FACT_COLUMNS)
 
 
-def build_star(spark: SparkSession, raw: DataFrame, label: str = "star") -> Model:
-    """Build and materialise the star model: dimensions first, then the fact.
+Sink = Callable[[str, DataFrame], tuple[DataFrame, int]]
+
+
+def scratch_sink(spark: SparkSession, label: str) -> Sink:
+    """Write each table to the shared scratch area and read it back."""
+
+    def sink(name: str, df: DataFrame) -> tuple[DataFrame, int]:
+        m = materialize(spark, df, label, name)
+        return m.df, m.rows
+
+    return sink
+
+
+def build_star(spark: SparkSession, raw: DataFrame, sink: Sink | None = None) -> Model:
+    """Build the star model: dimensions first, then the fact from them.
 
-    Dimensions are written to the shared scratch area so the fact and every
-    report read them back instead of recomputing them.
+    Each table goes through ``sink``, which writes it and returns the
+    written table, so the fact and every report read the dimensions back
+    instead of recomputing them.  The default sink is the scratch area.
     """
+    sink = sink or scratch_sink(spark, "star")
     tables: dict[str, DataFrame] = {}
     rows: dict[str, int] = {}
     for spec in STAR_BUILD_ORDER:
-        m = materialize(spark, star_dimension(raw, spec), label, spec.table)
-        tables[spec.table], rows[spec.table] = m.df, m.rows
-    fact = materialize(spark, star_fact(raw, tables, rows), label, "fact_sales")
-    tables["fact_sales"], rows["fact_sales"] = fact.df, fact.rows
+        tables[spec.table], rows[spec.table] = sink(spec.table, star_dimension(raw, spec))
+    tables["fact_sales"], rows["fact_sales"] = sink("fact_sales", star_fact(raw, tables, rows))
     return Model(tables, rows)
 
 

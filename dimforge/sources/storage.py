@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -72,8 +73,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     finally:
         out.close()
     # FileSystem.rename does not replace; the rename-with-overwrite option does.
-    options = jvm.org.apache.hadoop.fs.Options.Rename.values()
-    overwrite = [o for o in options if o.name() == "OVERWRITE"]
+    rename_option = jvm.org.apache.hadoop.fs.Options.Rename
+    overwrite = spark.sparkContext._gateway.new_array(rename_option, 1)
+    overwrite[0] = rename_option.OVERWRITE
     fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
         hpath.toUri(), spark.sparkContext._jsc.hadoopConfiguration()
     )
@@ -127,22 +129,59 @@ def materialize(spark: SparkSession, df: DataFrame, *parts: str) -> Materialized
     return Materialized(spark.read.parquet(path), rows, path)
 
 
-def current_version(spark: SparkSession, target: str, name: str) -> str | None:
-    """The version the table's pointer names, or None if never published."""
+def _pointer(spark: SparkSession, target: str, name: str) -> list[str]:
     text = read_text(spark, f"{target}/{name}/{CURRENT_POINTER}")
-    return text.strip() if text else None
+    return [line.strip() for line in (text or "").splitlines() if line.strip()]
+
 
+def current_version(spark: SparkSession, target: str, name: str) -> str | None:
+    """The version (first segment's run label) of a published table, or None."""
+    segments = _pointer(spark, target, name)
+    return segments[0].split(".")[0] if segments else None
 
-def published_path(spark: SparkSession, target: str, name: str) -> str:
-    version = current_version(spark, target, name)
-    if version is None:
+
+def published_paths(spark: SparkSession, target: str, name: str) -> list[str]:
+    segments = _pointer(spark, target, name)
+    if not segments:
         raise FileNotFoundError(f"table {name} has not been published under {target}")
-    return f"{target}/{name}/{VERSIONS_DIR}/{version}"
+    return [f"{target}/{name}/{VERSIONS_DIR}/{seg}" for seg in segments]
 
 
 def read_published(spark: SparkSession, target: str, name: str) -> DataFrame:
-    """Read the current version of a published table."""
-    return spark.read.parquet(published_path(spark, target, name))
+    """Read the current version of a published table (all its segments)."""
+    return spark.read.parquet(*published_paths(spark, target, name))
+
+
+def published_rows(spark: SparkSession, target: str, name: str) -> int | None:
+    """Rows of the current version, from the counts recorded at write time."""
+    total = 0
+    for path in published_paths(spark, target, name):
+        text = read_text(spark, f"{path}/_ROWS")
+        if text is None:
+            return None
+        total += int(text)
+    return total
+
+
+def _write_segment(
+    spark: SparkSession,
+    df: DataFrame,
+    path: str,
+    sort_by: list[str] | None,
+    partition_by: list[str] | None,
+) -> int:
+    out = df
+    if sort_by:
+        order = [F.col(c).asc_nulls_first() for c in sort_by]
+        out = out.repartitionByRange(*order).sortWithinPartitions(*order)
+    obs = Observation()
+    writer = out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    rows = int(obs.get["rows"])
+    write_text(spark, f"{path}/_ROWS", str(rows))
+    return rows
 
 
 def publish(
@@ -153,6 +192,7 @@ def publish(
     version: str,
     sort_by: list[str] | None = None,
     partition_by: list[str] | None = None,
+    before_commit: Callable[[str], None] | None = None,
 ) -> int:
     """Write ``df`` as a new version of ``target/name`` and switch readers to it.
 
@@ -161,27 +201,22 @@ def publish(
     version visible.  ``sort_by`` range-partitions and sorts the files so that
     min/max statistics let later readers skip row groups.
     """
-    attempt = f"{version}.{uuid.uuid4().hex[:12]}"
-    path = f"{target}/{name}/{VERSIONS_DIR}/{attempt}"
-    out = df
-    if sort_by:
-        out = out.repartitionByRange(*[F.col(c).asc_nulls_first() for c in sort_by])
-        out = out.sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in sort_by])
-    obs = Observation()
-    writer = out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    rows = int(obs.get["rows"])
-    write_text(spark, f"{path}/_ROWS", str(rows))
-    write_text(spark, f"{target}/{name}/{CURRENT_POINTER}", attempt)
+    segment = f"{version}.{uuid.uuid4().hex[:12]}"
+    path = f"{target}/{name}/{VERSIONS_DIR}/{segment}"
+    rows = _write_segment(spark, df, path, sort_by, partition_by)
+    if before_commit is not None:
+        before_commit(name)
+    write_text(spark, f"{target}/{name}/{CURRENT_POINTER}", segment)
     return rows
 
 
-def published_rows(spark: SparkSession, target: str, name: str) -> int | None:
-    """Row count recorded when the current version was published."""
-    version = current_version(spark, target, name)
-    if version is None:
-        return None
-    text = read_text(spark, f"{target}/{name}/{VERSIONS_DIR}/{version}/_ROWS")
-    return int(text) if text else None
+def append_segment(spark: SparkSession, df: DataFrame, target: str, name: str) -> int:
+    """Append ``df`` to a published table as a new segment; old rows stay as they are."""
+    segments = _pointer(spark, target, name)
+    if not segments:
+        raise FileNotFoundError(f"table {name} has not been published under {target}")
+    segment = f"{segments[0].split('.')[0]}.{uuid.uuid4().hex[:12]}"
+    path = f"{target}/{name}/{VERSIONS_DIR}/{segment}"
+    rows = _write_segment(spark, df, path, None, None)
+    write_text(spark, f"{target}/{name}/{CURRENT_POINTER}", "\n".join([*segments, segment]))
+    return rows
