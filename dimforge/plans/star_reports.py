@@ -110,7 +110,7 @@ def star_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _with_year_month(fact: DataFrame) -> DataFrame:
+def with_year_month(fact: DataFrame) -> DataFrame:
     return fact.withColumn("sale_year", F.year("sale_date").cast("int")).withColumn(
         "sale_month", F.month("sale_date").cast("int")
     )
@@ -118,7 +118,7 @@ def _with_year_month(fact: DataFrame) -> DataFrame:
 
 def star_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales count, revenue and average order value per calendar month."""
-    fact = _with_year_month(star_model(spark, data_dir)["fact_sales"])
+    fact = with_year_month(star_model(spark, data_dir)["fact_sales"])
     g = partial_totals(fact, ["sale_year", "sale_month"])
     return g.select(
         "sale_year", "sale_month", sales_count(), revenue(), mean_total("avg_order_value")
@@ -159,7 +159,7 @@ def star_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_store_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per store country and sale month (store dimension x calendar)."""
     model = star_model(spark, data_dir)
-    fact = _with_year_month(model["fact_sales"]).where(F.col("store_key").isNotNull())
+    fact = with_year_month(model["fact_sales"]).where(F.col("store_key").isNotNull())
     per_key = partial_totals(fact, ["store_key", "sale_year", "sale_month"])
     joined = per_key.join(_dim(model, "dim_store", "store_key", "store_country"), "store_key")
     g = joined.groupBy("store_country", "sale_year", "sale_month").agg(*merged_totals())
@@ -233,7 +233,7 @@ def customer_sales_mart(model: Model) -> DataFrame:
 
 
 def time_sales_mart(model: Model) -> DataFrame:
-    g = partial_totals(_with_year_month(model["fact_sales"]), ["sale_year", "sale_month"])
+    g = partial_totals(with_year_month(model["fact_sales"]), ["sale_year", "sale_month"])
     return g.select(
         "sale_year",
         "sale_month",
