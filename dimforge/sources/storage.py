@@ -210,12 +210,25 @@ def publish(
     return rows
 
 
-def append_segment(spark: SparkSession, df: DataFrame, target: str, name: str) -> int:
-    """Append ``df`` to a published table as a new segment; old rows stay as they are."""
+def segment_labels(spark: SparkSession, target: str, name: str) -> list[str]:
+    """Labels of the segments of a published table (empty if unpublished)."""
+    return [seg.split(".")[0] for seg in _pointer(spark, target, name)]
+
+
+def append_segment(
+    spark: SparkSession, df: DataFrame, target: str, name: str, label: str | None = None
+) -> int:
+    """Append ``df`` to a table as a new segment; old rows stay as they are.
+
+    A table not yet published gets its first segment.  ``label`` names the
+    segment (default: the table's version label).
+    """
     segments = _pointer(spark, target, name)
-    if not segments:
-        raise FileNotFoundError(f"table {name} has not been published under {target}")
-    segment = f"{segments[0].split('.')[0]}.{uuid.uuid4().hex[:12]}"
+    if label is None:
+        if not segments:
+            raise FileNotFoundError(f"table {name} has not been published under {target}")
+        label = segments[0].split(".")[0]
+    segment = f"{label}.{uuid.uuid4().hex[:12]}"
     path = f"{target}/{name}/{VERSIONS_DIR}/{segment}"
     rows = _write_segment(spark, df, path, None, None)
     write_text(spark, f"{target}/{name}/{CURRENT_POINTER}", "\n".join([*segments, segment]))
