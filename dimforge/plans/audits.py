@@ -379,23 +379,32 @@ def natural_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     key's first row, the one the dimension keeps.
     """
     raw = read_raw_sales(spark, data_dir)
-    frames = []
-    for spec in STAR_ENTITIES:
-        cols = _entity_columns()[spec.entity]
-        pairs = F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), clean(c).alias("v")) for c in cols])
-        )
-        frames.append(
-            raw.select(
+    columns = _entity_columns()
+    attrs = sorted({c for cols in columns.values() for c in cols})
+    # Keys and clean values are computed once per row, then one explode
+    # emits every (entity, key, column, value) of the row.
+    staged = raw.select(
+        "source_row_id",
+        *[s.natural_key_expr().alias(f"_nk_{s.entity}") for s in STAR_ENTITIES],
+        *[clean(c).alias(f"_v_{c}") for c in attrs],
+    )
+    entries = F.array(
+        *[
+            F.struct(
                 F.lit(spec.entity).alias("entity"),
-                spec.natural_key_expr().alias("natural_key"),
-                "source_row_id",
-                pairs.alias("p"),
+                F.col(f"_nk_{spec.entity}").alias("natural_key"),
+                F.lit(c).alias("column_name"),
+                F.col(f"_v_{c}").alias("v"),
             )
-            .where(F.col("natural_key").isNotNull())
-            .select("entity", "natural_key", "source_row_id", "p.column_name", "p.v")
-        )
-    values = union_all(frames)
+            for spec in STAR_ENTITIES
+            for c in columns[spec.entity]
+        ]
+    )
+    values = (
+        staged.select("source_row_id", F.explode(entries).alias("e"))
+        .where(F.col("e.natural_key").isNotNull())
+        .select("e.entity", "e.natural_key", "source_row_id", "e.column_name", "e.v")
+    )
     # Distinct values per key and column first (map-side combined), then count them.
     per_value = values.groupBy("entity", "natural_key", "column_name", "v").agg(
         F.min("source_row_id").alias("first_row")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
-
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,3 +49,26 @@ def forget_models() -> None:
     """Drop every cached model (the written files stay where they are)."""
     with _lock:
         _models.clear()
+
+
+def build_in_levels(
+    levels: list[list[str]],
+    plan: Callable[[str, dict, dict], DataFrame],
+    sink: Callable[[str, DataFrame], tuple[DataFrame, int]],
+) -> Model:
+    """Build tables level by level; tables of one level run as concurrent jobs.
+
+    ``plan(name, tables, rows)`` gives a table's plan from the tables built
+    in earlier levels; ``sink`` writes it and returns the written table and
+    its row count.  Independent tables then share the cluster instead of
+    waiting for each other.
+    """
+    tables: dict[str, DataFrame] = {}
+    rows: dict[str, int] = {}
+    for level in levels:
+        plans = {name: plan(name, tables, rows) for name in level}
+        with ThreadPoolExecutor(max_workers=max(1, len(level))) as pool:
+            done = {name: pool.submit(sink, name, df) for name, df in plans.items()}
+            for name, fut in done.items():
+                tables[name], rows[name] = fut.result()
+    return Model(tables, rows)

@@ -19,7 +19,7 @@ from dimforge.functions.columns import (
     to_int,
 )
 from dimforge.operators.keys import dense_key_by_number, dense_key_by_text, lookup_key
-from dimforge.plans.catalog import Model, cached_model
+from dimforge.plans.catalog import Model, build_in_levels, cached_model
 from dimforge.plans.entities import (
     SNOW_CUSTOMER,
     SNOW_PET,
@@ -259,6 +259,16 @@ SNOW_BUILD_ORDER = (
 )
 
 
+# The same tables grouped so that each level needs only earlier levels.
+SNOW_BUILD_LEVELS = (
+    ("dim_country", "dim_pet_type", "dim_product_category", "dim_pet_category", "dim_brand"),
+    ("dim_city", "dim_customer"),
+    ("dim_supplier", "dim_store", "dim_pet"),
+    ("dim_seller", "dim_product"),
+    ("fact_sales",),
+)
+
+
 def snow_table(raw: DataFrame, name: str, t: dict, rows: dict) -> DataFrame:
     """The plan of one snowflake table, given its already built parents."""
     if name == "dim_country":
@@ -283,11 +293,11 @@ def snow_table(raw: DataFrame, name: str, t: dict, rows: dict) -> DataFrame:
 def build_snowflake(spark: SparkSession, raw: DataFrame, sink: Sink | None = None) -> Model:
     """Build every snowflake table, parents first, each through ``sink``."""
     sink = sink or scratch_sink(spark, "snowflake")
-    tables: dict[str, DataFrame] = {}
-    rows: dict[str, int] = {}
-    for name in SNOW_BUILD_ORDER:
-        tables[name], rows[name] = sink(name, snow_table(raw, name, tables, rows))
-    return Model(tables, rows)
+    return build_in_levels(
+        [list(level) for level in SNOW_BUILD_LEVELS],
+        lambda name, tables, rows: snow_table(raw, name, tables, rows),
+        sink,
+    )
 
 
 def snowflake_model(spark: SparkSession, data_dir: str) -> Model:

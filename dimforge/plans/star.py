@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dimforge.functions.columns import clean, to_date, to_decimal, to_int, unit_price
 from dimforge.operators.keys import dense_key_by_number, lookup_key
 from dimforge.plans.entities import STAR_BUILD_ORDER, STAR_ENTITIES, EntitySpec, entity_dimension
-from dimforge.plans.catalog import Model, cached_model
+from dimforge.plans.catalog import Model, build_in_levels, cached_model
 from dimforge.sources.storage import materialize
 from dimforge.sources.tables import read_raw_sales
 
@@ -124,12 +124,14 @@ def build_star(spark: SparkSession, raw: DataFrame, sink: Sink | None = None) ->
     instead of recomputing them.  The default sink is the scratch area.
     """
     sink = sink or scratch_sink(spark, "star")
-    tables: dict[str, DataFrame] = {}
-    rows: dict[str, int] = {}
-    for spec in STAR_BUILD_ORDER:
-        tables[spec.table], rows[spec.table] = sink(spec.table, star_dimension(raw, spec))
-    tables["fact_sales"], rows["fact_sales"] = sink("fact_sales", star_fact(raw, tables, rows))
-    return Model(tables, rows)
+    specs = {spec.table: spec for spec in STAR_BUILD_ORDER}
+
+    def plan(name: str, tables: dict, rows: dict) -> DataFrame:
+        if name == "fact_sales":
+            return star_fact(raw, tables, rows)
+        return star_dimension(raw, specs[name])
+
+    return build_in_levels([list(specs), ["fact_sales"]], plan, sink)
 
 
 def star_model(spark: SparkSession, data_dir: str) -> Model:
