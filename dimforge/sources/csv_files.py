@@ -16,6 +16,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from dimforge.functions.columns import SALE_COLUMNS
 
 CORRUPT_COLUMN = "_corrupt_record"
+# The reader maps its null marker to NULL after parsing.  An unquoted empty
+# field parses to the marker, a quoted empty field to ``''``; a marker that
+# no export contains keeps the two apart.
+NULL_MARKER = "\u0000"
 
 
 def sale_schema(with_corrupt: bool = False) -> StructType:
@@ -32,6 +36,7 @@ def _reader(spark: SparkSession, schema: StructType, mode: str):
         .option("quote", '"')
         .option("escape", '"')
         .option("emptyValue", "")
+        .option("nullValue", NULL_MARKER)
         .option("mode", mode)
     )
 
