@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimforge.functions.columns import byte_prefix_bucket, hex_prefix_bucket
+from dimforge.sources.storage import materialize
 
 # Largest dimension (in rows) that is broadcast for a key lookup.  A lookup
 # row is a 32-character natural key and an int, about 100 bytes in a hashed
@@ -43,7 +44,11 @@ def with_dense_key(
     columns are unique, which is the case for deduplicated dimensions.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    b = df.withColumn("_bucket", bucket)
+    # The rows feed two branches (bucket sizes and numbering).  Writing them
+    # once to the shared scratch area keeps the upstream scan, hashing and
+    # shuffles from running twice; the optimizer prunes the size branch to a
+    # different plan, so shuffle reuse cannot do this.
+    b = materialize(df.sparkSession, df.withColumn("_bucket", bucket), "dense_key").df
     sizes = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     running = Window.orderBy(F.col("_bucket").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
