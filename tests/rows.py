@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dimforge.functions.columns import SALE_COLUMNS
-from dimforge.sources.csv_files import sale_schema
 
 BASE = {
     "id": "1",
@@ -58,5 +57,3 @@ def raw_rows(spark: SparkSession, changes: list[dict]) -> DataFrame:
     schema = "source_row_id bigint, " + ", ".join(f"{c} string" for c in SALE_COLUMNS)
     return spark.createDataFrame(rows, schema)
 
-
-__all__ = ["raw_rows", "sale_schema"]
