@@ -9,6 +9,7 @@ from tests.oracle import assert_same
 QUERIES = {
     "star_dim_customer": star_reports.star_dim_customer,
     "star_dim_store": star_reports.star_dim_store,
+    "star_revenue_by_product_category": star_reports.star_revenue_by_product_category,
     "snow_dim_country": snowflake_reports.snow_dim_country,
     "snow_dim_brand": snowflake_reports.snow_dim_brand,
     "raw_row_count": audits.raw_row_count,
