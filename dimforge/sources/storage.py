@@ -38,10 +38,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder (HDFS, S3, ...)"
         )
-    folder = tempfile.mkdtemp(prefix="dimforge-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    sc.setCheckpointDir(folder)
-    return folder
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="dimforge-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:
