@@ -208,13 +208,10 @@ def read_web_archive(index: DataFrame, payloads: bool = True) -> DataFrame:
                         records.append(record if payloads else record | {"payload": None})
                     yield pa.RecordBatch.from_pylist(records, RECORD)
 
-    return (
-        index.select("path")
-        .distinct()
-        .mapInArrow(
-            read,
-            "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, payload binary",
-        )
+    paths = index.select("path").distinct()
+    return paths.repartition(max(1, paths.count())).mapInArrow(
+        read,
+        "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, payload binary",
     )
 
 
