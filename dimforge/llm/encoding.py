@@ -2,7 +2,7 @@
 
 A pre-tokenizer never joins characters across the start of a run of white
 space, so the ids of a text are the ids of its white-space pieces in order.
-Most pieces repeat, and each is given to the tokenizer once per task.
+Most pieces repeat, and each is given to the tokenizer once per process.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from functools import lru_cache
 
 #: A word with the space before it, or white space that no word takes.
 PIECES = re.compile(r" ?\S+|\s+(?!\S)|\s+")
@@ -17,7 +18,7 @@ PIECES = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
 WORD_AND_SIGNS = re.compile(f"( ?[{LATIN}]+)([-.,;:!?)\"]*)")
 #: Characters of remembered pieces after which older ones start to be forgotten.
-MEMORY_CHARS = 5_000_000
+MEMORY_CHARS = 8_000_000
 
 
 def pack_ids(ids: list[int]) -> bytes:
@@ -86,3 +87,9 @@ class PieceEncoder:
         if self.chars > MEMORY_CHARS:
             self.known, self.older, self.chars = {}, known, 0
         return ids
+
+
+@lru_cache(maxsize=1)
+def task_encoder(tokenizer_file: str, end_id: int | None = None) -> PieceEncoder:
+    """The encoder of this Python process, which later tasks find with all that it remembers."""
+    return PieceEncoder(tokenizer_file, end_id)

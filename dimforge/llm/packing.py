@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimforge.llm.encoding import PieceEncoder
+from dimforge.llm.encoding import task_encoder
 
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 #: Bytes of ids handed back to Spark at once.
@@ -35,7 +35,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, longest: int = 2048, en
         raise ValueError("longest must be a power of two")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer_file, end_id)
+        encoder = task_encoder(tokenizer_file, end_id)
         names = ["doc_id", "start", "length", "doc_tokens", "ids"]
         kinds = [pa.int64()] * 4 + [pa.binary()]
         rows: list[tuple] = []
