@@ -21,7 +21,7 @@ from dimforge.operators.components import connected_components
 from dimforge.sources.storage import materialize
 
 #: Texts of a bucket, and n-grams in them, that are compared with each other at once.
-BLOCK_TEXTS, BLOCK_NGRAMS = 96, 1_500_000
+BLOCK_TEXTS, BLOCK_NGRAMS = 512, 1_500_000
 #: Columns of the text-by-n-gram matrix that are multiplied at once.
 COLUMNS = 8192
 
