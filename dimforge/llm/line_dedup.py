@@ -17,7 +17,12 @@ from dimforge.sources.storage import materialize
 LEAST_CHARS = 20
 #: Characters of a line whose variants are made together, so that very long lines cost little more a character.
 BLOCK = 512
-ID, ORDER = ["hash", "hash2"], F.struct("doc_id", "line_no", "mark")
+ID = ["hash", "hash2"]
+
+
+def _place() -> Column:
+    """What lines are ordered by."""
+    return F.struct("doc_id", "line_no", "mark")
 
 
 def _mark(text: str) -> Column:
@@ -115,12 +120,12 @@ def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     distinct = (
         _lines(docs, F.char_length(line).alias("chars"), _half_keys(line).alias("halves"))
         .groupBy(*ID)
-        .agg(F.min(ORDER).alias("first"), F.count(F.lit(1)).alias("n"), F.first("chars").alias("chars"), F.first("halves").alias("halves"))
+        .agg(F.min(_place()).alias("first"), F.count(F.lit(1)).alias("n"), F.first("chars").alias("chars"), F.first("halves").alias("halves"))
     )
     distinct = materialize(spark, distinct, "lines").df
     near = near_lines(spark, docs, distinct).withColumn("near", F.lit(True))
     gone = distinct.select(*ID, "first", "n").join(near, "hash", "left").where("n > 1 or near")
-    return _lines(docs).join(gone, ID).where(F.col("near") | (ORDER != F.col("first"))).select("doc_id", "mark", "line_no")
+    return _lines(docs).join(gone, ID).where(F.col("near") | (_place() != F.col("first"))).select("doc_id", "mark", "line_no")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
