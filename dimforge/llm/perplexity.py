@@ -178,9 +178,15 @@ def surprise(docs: DataFrame, model: DataFrame) -> DataFrame:
     )
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame, most: int = MOST_TRUSTED) -> DataFrame:
-    """Documents labelled good and not toxic, ``most`` of them at most."""
+def labelled_good(labels: DataFrame, held_out: bool) -> DataFrame:
+    """Ids labelled good and not toxic: a fifth of them if ``held_out``, otherwise the rest."""
     good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").cast("bigint")).distinct()
+    return good.where((F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0) == F.lit(held_out))
+
+
+def trusted_documents(docs: DataFrame, labels: DataFrame, most: int = MOST_TRUSTED) -> DataFrame:
+    """The documents that teach the model, ``most`` of them at most."""
+    good = labelled_good(labels, held_out=False)
     chosen = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     return docs.join(F.broadcast(chosen), "doc_id", "left_semi")
 
@@ -196,18 +202,18 @@ def classify_quality(
     """The quality of every row of ``docs`` (doc_id, lang, text): doc_id, lang, perplexity, threshold, keep.
 
     The model learns from documents that ``labels`` (doc_id, quality, toxic)
-    call good.  A language's threshold is the ``quantile`` of the perplexity of
-    its good documents, times ``margin``; languages without any use that of all
-    good documents, and a null lang is a language too.  A text is scored as if
+    call good, but for a fifth of them.  A language's threshold is the
+    ``quantile`` of the perplexity of its documents in that fifth, times
+    ``margin``; languages without any use that of all, and a null lang is a
+    language too.  A text is scored as if
     ``prior_bytes`` more of its language's median came with it, so a few odd
     letters don't reject it.  Documents without text are kept, as are all if
-    nothing is labelled good.
+    too little is labelled good.
     """
     model = train(spark, trusted_documents(docs, labels))
     scores = materialize(spark, surprise(docs, model), "surprise").df
     group = F.coalesce("lang", F.lit(""))
-    good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
-    trusted = scores.where("bytes > 0").join(good, "doc_id", "left_semi").withColumn("group", group)
+    trusted = scores.where("bytes > 0").join(labelled_good(labels, held_out=True), "doc_id", "left_semi").withColumn("group", group)
     rate = F.col("nats") / F.col("bytes")
     centre = trusted.groupBy("group").agg(F.percentile_approx(rate, 0.5, 10000).alias("centre"))
     all_centre = trusted.agg(F.percentile_approx(rate, 0.5, 10000).alias("all_centre"))
