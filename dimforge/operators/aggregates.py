@@ -52,9 +52,18 @@ def revenue(name: str = "revenue", as_double: bool = False) -> Column:
     return (value.cast("double") if as_double else value).alias(name)
 
 
+def exact_mean(total: str, count: str) -> Column:
+    """``total / count`` with twelve places, so that rounding to cents afterwards is right.
+
+    A summed decimal is as wide as decimals get and would leave the quotient
+    six places; no total of sales needs more than 26 digits before the point.
+    """
+    return F.try_divide(F.col(total).cast("decimal(30,4)"), F.col(count))
+
+
 def mean_total(name: str, as_double: bool = False) -> Column:
     """Mean sale total, half up to cents, from merged partial totals."""
-    value = F.round(F.try_divide(F.col("_r"), F.col("_rn")), 2).cast("decimal(28,2)")
+    value = F.round(exact_mean("_r", "_rn"), 2).cast("decimal(28,2)")
     return (value.cast("double") if as_double else value).alias(name)
 
 

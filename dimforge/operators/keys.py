@@ -6,10 +6,9 @@ buckets, each bucket is numbered by a window partitioned on the bucket, and a
 running total of bucket sizes (a table with one row per bucket, so its size
 is bounded by the bucket count) is broadcast as offsets.
 
-``lookup_key`` resolves a surrogate key by natural key with a left join.  The
-dimension side is broadcast only when its row count is known and below a
-bound; otherwise the join shuffles and adaptive execution splits skewed
-partitions of the large side.
+``lookup_key`` resolves a surrogate key by natural key with a left join.  Spark
+knows the size of the written dimension and broadcasts it or shuffles both
+sides; adaptive execution then splits skewed partitions of the large side.
 """
 
 from __future__ import annotations
@@ -20,10 +19,6 @@ from pyspark.sql import functions as F
 from dimforge.functions.columns import byte_prefix_bucket, hex_prefix_bucket
 from dimforge.sources.storage import materialize
 
-# Largest dimension (in rows) that is broadcast for a key lookup.  A lookup
-# row is a 32-character natural key and an int, about 100 bytes in a hashed
-# relation, so this bound keeps a broadcast below ~50 MB per executor.
-BROADCAST_MAX_ROWS = 500_000
 # Hex digits used to bucket MD5 keys: 16**3 = 4096 buckets, uniform by
 # construction, so no bucket is hot even when one entity dominates the sales.
 KEY_BUCKET_DIGITS = 3
@@ -88,7 +83,7 @@ def dense_key_by_number(
     max_buckets: int = 1 << 16,
     key_type: str = "bigint",
 ) -> DataFrame:
-    """Rank rows by a unique integer column, e.g. a load sequence number.
+    """Rank rows by a unique integer column without nulls, e.g. a load sequence number.
 
     One small aggregate (min, max, count) decides the plan.  When the values
     are contiguous the rank is ``value - min + start`` and needs no shuffle;
@@ -108,19 +103,11 @@ def dense_key_by_number(
     return with_dense_key(df, key_name, [order_col], bucket, start, key_type)
 
 
-def lookup_side(dim: DataFrame, rows: int | None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a lookup table for broadcast only when its known size allows it."""
-    if rows is not None and rows <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
 def lookup_key(
     df: DataFrame,
     dim: DataFrame,
     on: list[str] | str,
     key_col: str,
-    rows: int | None = None,
     as_name: str | None = None,
     left_on: list[str] | None = None,
 ) -> DataFrame:
@@ -137,6 +124,5 @@ def lookup_key(
         *[F.col(c).alias(r) for c, r in zip(on_cols, renamed)],
         F.col(key_col).alias(as_name or key_col),
     )
-    side = lookup_side(side, rows)
     cond = [df[lc] == side[r] for lc, r in zip(left_cols, renamed)]
     return df.join(side, cond, "left").drop(*renamed)

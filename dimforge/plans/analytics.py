@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimforge.operators.aggregates import least_squares
+from dimforge.operators.components import connected_components
 from dimforge.plans.star import star_model
 from dimforge.plans.star_reports import (
     with_year_month,
     product_quality_mart,
     time_sales_mart,
 )
-from dimforge.sources.storage import materialize
 
 # Relative standard deviation of the HyperLogLog++ distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -114,37 +114,6 @@ def fit_items_sold_on_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------- identity linking
 
-MAX_LINK_ROUNDS = 64
-
-
-def connected_components(spark: SparkSession, edges: DataFrame, label: str = "components") -> DataFrame:
-    """Connected components of a bipartite graph given as (node, hub) edges.
-
-    Returns (node, component) with component the smallest node of its
-    component.  Each round takes, for every hub, the smallest label of its
-    nodes and, for every node, the smallest label of its hubs; both are
-    aggregations, so a hub shared by millions of nodes is combined map-side.
-    Labels are written out every round, so lineage stays one round long.
-    """
-    edges = materialize(spark, edges.distinct(), label, "edges").df
-    labels = materialize(
-        spark, edges.select("node").distinct().withColumn("label", F.col("node")), label, "round"
-    ).df
-    for _ in range(MAX_LINK_ROUNDS):
-        hub_label = edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hl"))
-        proposed = edges.join(hub_label, "hub").groupBy("node").agg(F.min("hl").alias("nl"))
-        updated = labels.join(proposed, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-            (F.col("nl") < F.col("label")).alias("changed"),
-        )
-        m = materialize(spark, updated, label, "round")
-        labels = m.df.select("node", "label")
-        if m.df.where(F.col("changed")).limit(1).count() == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError("identity linking did not converge")
-
-
 def link_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers grouped into identities sharing a customer id or an e-mail."""
     customers = star_model(spark, data_dir)["dim_customer"]
@@ -156,9 +125,12 @@ def link_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     by_email = customers.where(email.isNotNull() & (email != "")).select(
         nk.alias("node"), F.concat(F.lit("email:"), email).alias("hub")
     )
-    # Every customer is its own hub too, so isolated customers keep a row.
-    self_hub = customers.select(nk.alias("node"), F.concat(F.lit("self:"), nk).alias("hub"))
-    comps = connected_components(spark, by_id.unionByName(by_email).unionByName(self_hub), "identities")
+    shared = by_id.unionByName(by_email)
+    # Whoever shares an id or address is tied to one of them, not to each other.
+    least = shared.groupBy("hub").agg(F.min("node").alias("dst"))
+    found = connected_components(spark, shared.join(least, "hub").select(F.col("node").alias("src"), "dst"))
+    comps = customers.select(nk.alias("node")).join(found, "node", "left")
+    comps = comps.select("node", F.coalesce("component", "node").alias("component"))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("identity_size"))
     return comps.join(sizes, "component").select(
         F.col("node").alias("customer_natural_key"),

@@ -142,7 +142,7 @@ def not_null_constraints(model_name: str) -> list[tuple[str, list[str]]]:
     out: list[tuple[str, list[str]]] = []
     if model_name == "snowflake":
         for table, (key, names) in SNOW_LOOKUPS.items():
-            out.append((table, [key, *names]))
+            out.append((table, [key, names[0]]))
     entities = STAR_ENTITY_NAMES if model_name == "star" else SNOW_ENTITY_NAMES
     for e in entities:
         out.append((f"dim_{e}", [f"{e}_key", f"{e}_natural_key", REQUIRED[e]]))

@@ -53,12 +53,12 @@ def forget_models() -> None:
 
 def build_in_levels(
     levels: list[list[str]],
-    plan: Callable[[str, dict, dict], DataFrame],
+    plan: Callable[[str, dict], DataFrame],
     sink: Callable[[str, DataFrame], tuple[DataFrame, int]],
 ) -> Model:
     """Build tables level by level; tables of one level run as concurrent jobs.
 
-    ``plan(name, tables, rows)`` gives a table's plan from the tables built
+    ``plan(name, tables)`` gives a table's plan from the tables built
     in earlier levels; ``sink`` writes it and returns the written table and
     its row count.  Independent tables then share the cluster instead of
     waiting for each other.
@@ -66,9 +66,9 @@ def build_in_levels(
     tables: dict[str, DataFrame] = {}
     rows: dict[str, int] = {}
     for level in levels:
-        plans = {name: plan(name, tables, rows) for name in level}
+        known = dict(tables)
         with ThreadPoolExecutor(max_workers=max(1, len(level))) as pool:
-            done = {name: pool.submit(sink, name, df) for name, df in plans.items()}
+            done = {name: pool.submit(lambda n: sink(n, plan(n, known)), name) for name in level}
             for name, fut in done.items():
                 tables[name], rows[name] = fut.result()
     return Model(tables, rows)

@@ -31,7 +31,10 @@ def parse_upload_files(spark: SparkSession, files: DataFrame, work_dir: str) ->
     records = read_csv_records(spark, folder)
     # Files hold at most a few thousand records, so this window is small per file.
     position = F.row_number().over(Window.partitionBy("file_id").orderBy("_seq")) - 1
-    return records.withColumn("record_no", position.cast("int")).drop("_seq")
+    # The id comes from folder names, where Spark takes small numbers for ints.
+    return records.withColumns(
+        {"record_no": position.cast("int"), "file_id": F.col("file_id").cast("bigint")}
+    ).drop("_seq")
 
 
 def file_verdicts(files: DataFrame, records: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ def lookup_table(raw: DataFrame, key: str, name: str, columns: tuple[str, ...])
     return dense_key_by_text(distinct_values(raw, columns, name), key, [name]).select(key, name)
 
 
-def city_lookup(raw: DataFrame, country: DataFrame, country_rows: int | None) -> DataFrame:
+def city_lookup(raw: DataFrame, country: DataFrame) -> DataFrame:
     """Distinct (city, country key) of stores and suppliers; a city without a
     country is dropped."""
     pair = F.explode(
@@ -99,17 +99,17 @@ def city_lookup(raw: DataFrame, country: DataFrame, country_rows: int | None) ->
         .where(F.col("city_name").isNotNull() & F.col("country_name").isNotNull())
         .distinct()
     )
-    keyed = lookup_key(pairs, country, "country_name", "country_key", country_rows)
+    keyed = lookup_key(pairs, country, "country_name", "country_key")
     keyed = keyed.where(F.col("country_key").isNotNull()).select("city_name", "country_key")
     return dense_key_by_text(keyed.distinct(), "city_key", ["city_name", "country_key"]).select(
         "city_key", "city_name", "country_key"
     )
 
 
-def _link(df: DataFrame, model_tables: dict, rows: dict, table: str, on: list[str], key: str,
+def _link(df: DataFrame, model_tables: dict, table: str, on: list[str], key: str,
           left_on: list[str], as_name: str) -> DataFrame:
     return lookup_key(
-        df, model_tables[table], on, key, rows.get(table), as_name=as_name, left_on=left_on
+        df, model_tables[table], on, key, as_name=as_name, left_on=left_on
     )
 
 
@@ -117,11 +117,11 @@ def _entity(raw: DataFrame, spec: EntitySpec) -> DataFrame:
     return entity_dimension(raw, spec, strict=True)
 
 
-def supplier_dimension(raw: DataFrame, t: dict, rows: dict) -> DataFrame:
+def supplier_dimension(raw: DataFrame, t: dict) -> DataFrame:
     d = _entity(raw, SNOW_SUPPLIER)
-    d = _link(d, t, rows, "dim_country", ["country_name"], "country_key",
+    d = _link(d, t, "dim_country", ["country_name"], "country_key",
               ["_link_supplier_country"], "supplier_country_key")
-    d = _link(d, t, rows, "dim_city", ["city_name", "country_key"], "city_key",
+    d = _link(d, t, "dim_city", ["city_name", "country_key"], "city_key",
               ["_link_supplier_city", "supplier_country_key"], "supplier_city_key")
     return d.select(
         "supplier_key", "supplier_natural_key", "supplier_name", "supplier_contact",
@@ -130,11 +130,11 @@ def supplier_dimension(raw: DataFrame, t: dict, rows: dict) -> DataFrame:
     )
 
 
-def store_dimension(raw: DataFrame, t: dict, rows: dict) -> DataFrame:
+def store_dimension(raw: DataFrame, t: dict) -> DataFrame:
     d = _entity(raw, SNOW_STORE)
-    d = _link(d, t, rows, "dim_country", ["country_name"], "country_key",
+    d = _link(d, t, "dim_country", ["country_name"], "country_key",
               ["_link_store_country"], "store_country_key")
-    d = _link(d, t, rows, "dim_city", ["city_name", "country_key"], "city_key",
+    d = _link(d, t, "dim_city", ["city_name", "country_key"], "city_key",
               ["_link_store_city", "store_country_key"], "store_city_key")
     return d.select(
         "store_key", "store_natural_key", "store_name", "store_location", "store_city_key",
@@ -142,9 +142,9 @@ def store_dimension(raw: DataFrame, t: dict, rows: dict) -> DataFrame:
     )
 
 
-def customer_dimension(raw: DataFrame, t: dict, rows: dict) -> DataFrame:
+def customer_dimension(raw: DataFrame, t: dict) -> DataFrame:
     d = _entity(raw, SNOW_CUSTOMER)
-    d = _link(d, t, rows, "dim_country", ["country_name"], "country_key",
+    d = _link(d, t, "dim_country", ["country_name"], "country_key",
               ["_link_customer_country"], "customer_country_key")
     return d.select(
         "customer_key", "customer_natural_key", "source_customer_id", "customer_first_name",
@@ -158,12 +158,12 @@ def _key_of_links(cols: tuple[str, ...], required: str) -> F.Column:
     return F.when(F.col(f"_link_{required}").isNotNull(), natural_key_of_clean(*links))
 
 
-def seller_dimension(raw: DataFrame, t: dict, rows: dict) -> DataFrame:
+def seller_dimension(raw: DataFrame, t: dict) -> DataFrame:
     d = _entity(raw, SNOW_SELLER)
-    d = _link(d, t, rows, "dim_country", ["country_name"], "country_key",
+    d = _link(d, t, "dim_country", ["country_name"], "country_key",
               ["_link_seller_country"], "seller_country_key")
     d = d.withColumn("_store_nk", _key_of_links(STORE_KEY_COLUMNS, "store_name"))
-    d = _link(d, t, rows, "dim_store", ["store_natural_key"], "store_key", ["_store_nk"],
+    d = _link(d, t, "dim_store", ["store_natural_key"], "store_key", ["_store_nk"],
               "store_key")
     return d.select(
         "seller_key", "seller_natural_key", "source_seller_id", "seller_first_name",
@@ -172,7 +172,7 @@ def seller_dimension(raw: DataFrame, t: dict, rows: dict) -> DataFrame:
     )
 
 
-def product_dimension(raw: DataFrame, t: dict, rows: dict) -> DataFrame:
+def product_dimension(raw: DataFrame, t: dict) -> DataFrame:
     d = _entity(raw, SNOW_PRODUCT)
     for table, raw_col in (
         ("dim_product_category", "product_category"),
@@ -180,9 +180,9 @@ def product_dimension(raw: DataFrame, t: dict, rows: dict) -> DataFrame:
         ("dim_brand", "product_brand"),
     ):
         key, name, _ = SINGLE_LOOKUPS[table]
-        d = _link(d, t, rows, table, [name], key, [f"_link_{raw_col}"], key)
+        d = _link(d, t, table, [name], key, [f"_link_{raw_col}"], key)
     d = d.withColumn("_supplier_nk", _key_of_links(SUPPLIER_KEY_COLUMNS, "supplier_name"))
-    d = _link(d, t, rows, "dim_supplier", ["supplier_natural_key"], "supplier_key",
+    d = _link(d, t, "dim_supplier", ["supplier_natural_key"], "supplier_key",
               ["_supplier_nk"], "supplier_key")
     return d.select(
         "product_key", "product_natural_key", "source_product_id", "product_name",
@@ -193,9 +193,9 @@ def product_dimension(raw: DataFrame, t: dict, rows: dict) -> DataFrame:
     )
 
 
-def pet_dimension(raw: DataFrame, t: dict, rows: dict) -> DataFrame:
+def pet_dimension(raw: DataFrame, t: dict) -> DataFrame:
     d = _entity(raw, SNOW_PET)
-    d = _link(d, t, rows, "dim_pet_type", ["pet_type_name"], "pet_type_key",
+    d = _link(d, t, "dim_pet_type", ["pet_type_name"], "pet_type_key",
               ["_link_customer_pet_type"], "pet_type_key")
     d = d.withColumn(
         "_customer_nk",
@@ -204,13 +204,13 @@ def pet_dimension(raw: DataFrame, t: dict, rows: dict) -> DataFrame:
             natural_key_of_clean("_link_sale_customer_id", "_link_customer_email"),
         ),
     )
-    d = _link(d, t, rows, "dim_customer", ["customer_natural_key"], "customer_key",
+    d = _link(d, t, "dim_customer", ["customer_natural_key"], "customer_key",
               ["_customer_nk"], "customer_key")
     return d.select("pet_key", "pet_natural_key", "pet_name", "pet_type_key", "pet_breed",
                     "customer_key")
 
 
-def snow_fact(raw: DataFrame, t: dict, rows: dict, loaded_at=None) -> DataFrame:
+def snow_fact(raw: DataFrame, t: dict, loaded_at=None) -> DataFrame:
     """One fact per raw row with five keys, strict measures and load time.
 
     The unit price divides the unrounded total (kept at ten places) and
@@ -225,9 +225,10 @@ def snow_fact(raw: DataFrame, t: dict, rows: dict, loaded_at=None) -> DataFrame:
         total.alias("_total"),
         *[s.natural_key_expr().alias(s.natural_key) for s in SNOW_ENTITIES],
     )
+    # Numbered before the lookups, so that counting the rows joins nothing.
+    staged = dense_key_by_number(staged, "sale_key", "source_row_id")
     for spec in SNOW_ENTITIES:
-        staged = lookup_key(staged, t[spec.table], spec.natural_key, spec.key,
-                            rows.get(spec.table))
+        staged = lookup_key(staged, t[spec.table], spec.natural_key, spec.key)
     staged = staged.select(
         "*",
         F.round(F.col("_total"), 2).cast("decimal(12,2)").alias("sale_total_price"),
@@ -237,7 +238,6 @@ def snow_fact(raw: DataFrame, t: dict, rows: dict, loaded_at=None) -> DataFrame:
         (F.lit(loaded_at).cast("timestamp_ntz") if loaded_at is not None
          else F.localtimestamp()).alias("loaded_at"),
     )
-    staged = dense_key_by_number(staged, "sale_key", "source_row_id")
     return staged.select(*SNOW_FACT_COLUMNS)
 
 
@@ -269,12 +269,12 @@ SNOW_BUILD_LEVELS = (
 )
 
 
-def snow_table(raw: DataFrame, name: str, t: dict, rows: dict) -> DataFrame:
+def snow_table(raw: DataFrame, name: str, t: dict) -> DataFrame:
     """The plan of one snowflake table, given its already built parents."""
     if name == "dim_country":
         return lookup_table(raw, "country_key", "country_name", COUNTRY_COLUMNS)
     if name == "dim_city":
-        return city_lookup(raw, t["dim_country"], rows.get("dim_country"))
+        return city_lookup(raw, t["dim_country"])
     if name in SINGLE_LOOKUPS:
         key, col_name, raw_col = SINGLE_LOOKUPS[name]
         return lookup_table(raw, key, col_name, (raw_col,))
@@ -287,7 +287,7 @@ def snow_table(raw: DataFrame, name: str, t: dict, rows: dict) -> DataFrame:
         "dim_pet": pet_dimension,
         "fact_sales": snow_fact,
     }
-    return builders[name](raw, t, rows)
+    return builders[name](raw, t)
 
 
 def build_snowflake(spark: SparkSession, raw: DataFrame, sink: Sink | None = None) -> Model:
@@ -295,7 +295,7 @@ def build_snowflake(spark: SparkSession, raw: DataFrame, sink: Sink | None = Non
     sink = sink or scratch_sink(spark, "snowflake")
     return build_in_levels(
         [list(level) for level in SNOW_BUILD_LEVELS],
-        lambda name, tables, rows: snow_table(raw, name, tables, rows),
+        lambda name, tables: snow_table(raw, name, tables),
         sink,
     )
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.operators.aggregates import items, merged_totals, partial_totals, revenue, sales_count
-from dimforge.operators.keys import lookup_side
 from dimforge.plans.catalog import Model
 from dimforge.plans.snowflake import snowflake_model
 
@@ -86,7 +85,7 @@ def snow_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _side(m: Model, table: str, *cols: str) -> DataFrame:
-    return lookup_side(m[table].select(*cols), m.rows.get(table))
+    return m[table].select(*cols)
 
 
 def _per_key(m: Model, key: str) -> DataFrame:

@@ -70,15 +70,12 @@ def natural_keys(raw: DataFrame, specs: tuple[EntitySpec, ...] = STAR_ENTITIES)
     )
 
 
-def star_fact(
-    raw: DataFrame, dims: dict[str, DataFrame], dim_rows: dict[str, int] | None = None
-) -> DataFrame:
+def star_fact(raw: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """One fact per raw row: six surrogate keys, typed measures, unit price.
 
     Keys are resolved by left joins on natural keys, so a row whose entity is
     not identified keeps a NULL key and is never dropped.
     """
-    dim_rows = dim_rows or {}
     # Measures and natural keys come from one projection of the raw scan.
     staged = raw.select(
         "source_row_id",
@@ -88,18 +85,18 @@ def star_fact(
         to_decimal(clean("sale_total_price"), 18, 2).alias("sale_total_price"),
         *[s.natural_key_expr().alias(s.natural_key) for s in STAR_ENTITIES],
     )
+    # Numbered before the lookups, so that counting the rows joins nothing.
+    staged = dense_key_by_number(staged, "sale_key", "source_row_id")
     for spec in STAR_ENTITIES:
         staged = lookup_key(
             staged,
             dims[spec.table],
             spec.natural_key,
             spec.key,
-            rows=dim_rows.get(spec.table),
         )
     staged = staged.withColumn(
         "sale_unit_price", unit_price("sale_total_price", "sale_quantity").cast("decimal(18,2)")
     )
-    staged = dense_key_by_number(staged, "sale_key", "source_row_id")
     return staged.select(*FACT_COLUMNS)
 
 
@@ -126,9 +123,9 @@ def build_star(spark: SparkSession, raw: DataFrame, sink: Sink | None = None) ->
     sink = sink or scratch_sink(spark, "star")
     specs = {spec.table: spec for spec in STAR_BUILD_ORDER}
 
-    def plan(name: str, tables: dict, rows: dict) -> DataFrame:
+    def plan(name: str, tables: dict) -> DataFrame:
         if name == "fact_sales":
-            return star_fact(raw, tables, rows)
+            return star_fact(raw, tables)
         return star_dimension(raw, specs[name])
 
     return build_in_levels([list(specs), ["fact_sales"]], plan, sink)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.operators.aggregates import (
+    exact_mean,
     items,
     mean_total,
     merged_totals,
@@ -21,7 +22,6 @@ from dimforge.operators.aggregates import (
     revenue,
     sales_count,
 )
-from dimforge.operators.keys import lookup_side
 from dimforge.plans.catalog import Model
 from dimforge.plans.star import star_model
 
@@ -67,7 +67,7 @@ def star_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dim(model: Model, table: str, *cols: str) -> DataFrame:
-    return lookup_side(model[table].select(*cols), model.rows.get(table))
+    return model[table].select(*cols)
 
 
 def _by_labels(
@@ -280,7 +280,7 @@ def supplier_sales_mart(model: Model) -> DataFrame:
         sales_count(),
         items("items_sold"),
         revenue(as_double=True),
-        F.round(F.try_divide(F.col("_price_sum"), F.col("_price_n")), 2)
+        F.round(exact_mean("_price_sum", "_price_n"), 2)
         .cast("double")
         .alias("avg_product_price"),
     )

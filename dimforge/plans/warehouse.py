@@ -51,13 +51,16 @@ from dimforge.sources.storage import (
     publish,
     published_rows,
     read_published,
+    read_text,
     scratch_path,
+    write_text,
 )
 from dimforge.sources.tables import read_delta_sales, read_raw_sales
 
 RAW_NAME = "mock_data"
 # Bump when the model definitions change, so old outputs are not reused.
 MODEL_REVISION = "1"
+LOAD_STATE = "_LOAD"
 
 COUNT_SCHEMA = StructType(
     [StructField("table_name", StringType(), False), StructField("row_count", LongType(), False)]
@@ -74,9 +77,24 @@ def input_fingerprint(spark: SparkSession, df: DataFrame, kind: str) -> str:
         path = jvm.org.apache.hadoop.fs.Path(f)
         status = path.getFileSystem(conf).getFileStatus(path)
         parts.append(f"{f}:{status.getLen()}:{status.getModificationTime()}")
+    if len(parts) == 2:  # rows without files, of which no later load can be sure
+        parts.append(uuid.uuid4().hex)
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:20]
 
 
+def begin_load(spark: SparkSession, target: str, version: str) -> bool:
+    """Record that a load of ``version`` runs; true if one was left unfinished, whose tables can be kept."""
+    state = f"{version} started"
+    unfinished = read_text(spark, f"{target}/{LOAD_STATE}") == state
+    write_text(spark, f"{target}/{LOAD_STATE}", state)
+    return unfinished
+
+
+def end_load(spark: SparkSession, target: str, version: str) -> None:
+    """Record that every table was written, so that the next load replaces them all."""
+    write_text(spark, f"{target}/{LOAD_STATE}", f"{version} finished")
+
+
 def publishing_sink(
     spark: SparkSession,
     target: str,
@@ -137,8 +155,10 @@ def load_star(
     table that includes the raw table as ``mock_data``.
     """
     version = input_fingerprint(spark, raw, "star")
-    sink = publishing_sink(spark, target, version, resume, before_commit)
+    unfinished = begin_load(spark, target, version)
+    sink = publishing_sink(spark, target, version, resume and unfinished, before_commit)
     model = build_star(spark, raw, sink)
+    end_load(spark, target, version)
     register_views(model, "star_")
     raw_rows = raw.count()
     counts = [(RAW_NAME, raw_rows), *[(n, model.rows[n]) for n in model.tables]]
@@ -265,7 +285,9 @@ def load_snowflake(
         listing = ", ".join(f"{r['column']} ({r['rows']} rows)" for r in bad)
         raise StrictTypingError(f"unparseable values, nothing written: {listing}")
     version = input_fingerprint(spark, raw, "snowflake")
-    model = build_snowflake(spark, raw, publishing_sink(spark, target, version, resume))
+    unfinished = begin_load(spark, target, version)
+    model = build_snowflake(spark, raw, publishing_sink(spark, target, version, resume and unfinished))
+    end_load(spark, target, version)
     register_views(model, "snow_")
     if check:
         assert_constraints(model, raw)
@@ -340,15 +362,13 @@ def append_snowflake(
     publish(spark, invalid, target, "quarantine", uuid.uuid4().hex[:20])
     accepted = valid_rows(delta).select("source_row_id", *SALE_COLUMNS)
     tables = dict(model.tables)
-    rows = dict(model.rows)
     result = []
     for name in SNOW_BUILD_ORDER:
-        before = rows[name]
-        candidate = snow_table(accepted, name, tables, rows)
+        before = model.rows[name]
+        candidate = snow_table(accepted, name, tables)
         added = append_segment(spark, new_rows(spark, name, candidate, tables[name]), target, name)
         tables[name] = read_published(spark, target, name)
-        rows[name] = before + added
-        result.append((name, before, rows[name]))
+        result.append((name, before, before + added))
     schema = "table_name string, rows_before bigint, rows_after bigint"
     return spark.createDataFrame(result, schema)
 
