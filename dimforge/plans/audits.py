@@ -417,3 +417,16 @@ def natural_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("distinct_values") > 1)
     )
+
+
+def late_rows_by_arrival_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delta lines that arrive a week or more late, or without a sale date, by the Monday of their arrival."""
+    sold = to_date(clean("sale_date"))
+    late = sold.isNull() | (F.col("received_at") >= F.date_add(sold, 8))
+    total = to_decimal(clean("sale_total_price"), 18, 2)
+    return (
+        read_delta_sales(spark, data_dir)
+        .where(late)
+        .groupBy(F.date_trunc("week", "received_at").cast("date").alias("arrival_week"))
+        .agg(F.count(F.lit(1)).alias("late_rows"), F.sum(total).cast("decimal(28,2)").alias("revenue"))
+    )
