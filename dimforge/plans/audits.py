@@ -351,15 +351,30 @@ def invalid_values(df: DataFrame) -> DataFrame:
     )
 
 
-def valid_rows(df: DataFrame) -> DataFrame:
-    """Rows whose every typed value parses (NULL counts as valid)."""
-    ok = [is_valid_integer(clean(c)) for c in INTEGER_COLUMNS]
-    ok += [is_valid_decimal(clean(c)) for c in DECIMAL_COLUMNS]
-    ok += [is_valid_date(clean(c)) for c in DATE_COLUMNS]
-    cond = ok[0]
-    for c in ok[1:]:
-        cond = cond & c
-    return df.where(cond)
+#: Types of the snowflake columns that hold decimals; larger numbers do not fit.
+STORED_DECIMALS = {
+    "product_price": "decimal(12,2)",
+    "sale_total_price": "decimal(12,2)",
+    "product_weight": "decimal(12,2)",
+    "product_rating": "decimal(3,1)",
+}
+
+
+def with_failed_columns(df: DataFrame) -> DataFrame:
+    """Add ``failed_columns``: the typed columns whose value does not parse or fit, in column order."""
+
+    def fits(c: str) -> F.Column:
+        value = clean(c)
+        if c in INTEGER_COLUMNS:
+            return is_valid_integer(value)
+        if c in DATE_COLUMNS:
+            return is_valid_date(value)
+        stored = value.try_cast(STORED_DECIMALS[c])
+        return value.isNull() | (is_valid_decimal(value) & stored.isNotNull())
+
+    typed = [c for c in SALE_COLUMNS if c in (*INTEGER_COLUMNS, *DECIMAL_COLUMNS, *DATE_COLUMNS)]
+    failed = F.array_compact(F.array(*[F.when(~fits(c), F.lit(c)) for c in typed]))
+    return df.withColumn("failed_columns", failed)
 
 
 def validate_delta_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -430,3 +445,37 @@ def late_rows_by_arrival_week(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.date_trunc("week", "received_at").cast("date").alias("arrival_week"))
         .agg(F.count(F.lit(1)).alias("late_rows"), F.sum(total).cast("decimal(28,2)").alias("revenue"))
     )
+
+
+def profile_columns(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Per text column: missing, blank and padded values, and what its clean values hold.
+
+    Rows are first counted by column and clean value, so a frequent value
+    reaches the second aggregation as one row for each task.
+    """
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw")) for c in columns])
+    per_value = (
+        df.select(F.inline(values))
+        .groupBy("column_name", clean("raw").alias("value"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("raw").isNull()).alias("nulls"),
+            F.count_if(F.trim("raw") != F.col("raw")).alias("padded"),
+        )
+    )
+    present = F.col("value").isNotNull()
+    top = F.min(F.when(present, F.struct((-F.col("rows")).alias("order"), "value", "rows")))
+    return per_value.groupBy("column_name").agg(
+        F.sum("nulls").alias("null_rows"),
+        F.sum(F.when(present, 0).otherwise(F.col("rows") - F.col("nulls"))).alias("blank_rows"),
+        F.sum(F.when(present, F.col("padded")).otherwise(0)).alias("padded_rows"),
+        F.count("value").alias("distinct_values"),
+        top["value"].alias("top_value"),
+        F.coalesce(top["rows"], F.lit(0)).cast("bigint").alias("top_rows"),
+        F.coalesce(F.max(F.char_length("value")), F.lit(0)).alias("longest_value"),
+    )
+
+
+def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of the 50 text columns of the raw table."""
+    return profile_columns(read_raw_sales(spark, data_dir), SALE_COLUMNS)

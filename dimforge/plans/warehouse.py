@@ -21,11 +21,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from dimforge.functions.columns import INTEGER_TEXT, SALE_COLUMNS, clean, to_date, to_decimal
 from dimforge.operators.keys import dense_key_by_digest, dense_key_by_number, dense_key_by_text
 from dimforge.plans.audits import (
-    invalid_values,
     not_null_violations,
     reference_violations,
     unique_key_violations,
-    valid_rows,
+    with_failed_columns,
 )
 from dimforge.plans.catalog import Model
 from dimforge.plans.snowflake import (
@@ -347,6 +346,26 @@ def new_rows(spark: SparkSession, name: str, candidate: DataFrame, existing: Dat
     return dense_key_by_digest(fresh, key, nk, start).select(*existing.columns)
 
 
+def set_aside_unstorable(spark: SparkSession, delta: DataFrame, target: str) -> DataFrame:
+    """Publish whole rows that the snowflake model cannot store as ``quarantine``; return the others.
+
+    Quarantined rows keep their text as it arrived and name their failing
+    columns, so they can be repaired and loaded again.
+    """
+    checked = with_failed_columns(delta)
+    failing = F.size("failed_columns") > 0
+    publish(spark, checked.where(failing), target, "quarantine", uuid.uuid4().hex[:20])
+    return checked.where(~failing).drop("failed_columns")
+
+
+def quarantine_delta_rows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Part the delta for a snowflake load: ``accepted`` rows to load, and the quarantined rows returned."""
+    target = target or _new_target(spark, "delta_quarantine")
+    accepted = set_aside_unstorable(spark, read_delta_sales(spark, data_dir), target)
+    publish(spark, accepted, target, "accepted", uuid.uuid4().hex[:20])
+    return read_published(spark, target, "quarantine")
+
+
 def append_snowflake(
     spark: SparkSession, model: Model, delta: DataFrame, target: str
 ) -> DataFrame:
@@ -354,13 +373,11 @@ def append_snowflake(
 
     Each table gains only identities it lacks (attributes from the lowest
     ``source_row_id`` among the new rows, keys continuing from the current
-    maximum), parents first so children link to new parents.  Rows whose
-    values do not parse are written to ``quarantine`` and skipped.  Returns
+    maximum), parents first so children link to new parents.  Rows with a
+    value that does not parse or fit go to ``quarantine`` whole.  Returns
     (table_name, rows_before, rows_after).
     """
-    invalid = invalid_values(delta)
-    publish(spark, invalid, target, "quarantine", uuid.uuid4().hex[:20])
-    accepted = valid_rows(delta).select("source_row_id", *SALE_COLUMNS)
+    accepted = set_aside_unstorable(spark, delta, target).select("source_row_id", *SALE_COLUMNS)
     tables = dict(model.tables)
     result = []
     for name in SNOW_BUILD_ORDER:
@@ -379,5 +396,4 @@ def append_delta_snowflake(
     """Build the snowflake model from the raw table, then append the delta."""
     target = target or _new_target(spark, "snowflake_incremental")
     model, _ = load_snowflake(spark, read_raw_sales(spark, data_dir), target, check=False)
-    delta = read_delta_sales(spark, data_dir).select("source_row_id", *SALE_COLUMNS)
-    return append_snowflake(spark, model, delta, target)
+    return append_snowflake(spark, model, read_delta_sales(spark, data_dir), target)
