@@ -2,7 +2,7 @@
 
 import pytest
 
-from dimforge.plans import audits, snowflake_reports, star_reports
+from dimforge.plans import audits, history, snowflake_reports, star_reports
 from dimforge.plans.sql import reference_sql
 from tests.oracle import assert_same
 
@@ -15,6 +15,8 @@ QUERIES = {
     "raw_row_count": audits.raw_row_count,
     "find_repeated_raw_rows": audits.find_repeated_raw_rows,
     "type_sale_measures": audits.type_sale_measures,
+    "profile_raw_columns": audits.profile_raw_columns,
+    "customer_history": history.customer_history,
 }
 
 
