@@ -295,12 +295,16 @@ def load_snowflake(
 
 
 def assert_constraints(model: Model, raw: DataFrame) -> None:
+    """Raise if a key, not-null or reference constraint is broken, naming how often each one is."""
     models = {"snowflake": model}
-    dup = unique_key_violations(models).limit(5).collect()
-    nulls = not_null_violations(models).where(F.col("null_count") > 0).limit(5).collect()
-    orphans = reference_violations(models, raw).where(F.col("orphan_count") > 0).limit(5).collect()
-    if dup or nulls or orphans:
-        raise ConstraintError(f"constraint violations: {dup + nulls + orphans}")
+    duplicates = unique_key_violations(models).groupBy("table_name", "column_names")
+    broken = [
+        *duplicates.agg(F.count(F.lit(1)).alias("repeated_values")).collect(),
+        *not_null_violations(models).where(F.col("null_count") > 0).collect(),
+        *reference_violations(models, raw).where(F.col("orphan_count") > 0).collect(),
+    ]
+    if broken:
+        raise ConstraintError("constraint violations: " + "; ".join(map(str, broken)))
 
 
 def build_snowflake_warehouse(

@@ -2,11 +2,18 @@
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from dimforge.functions.columns import SALE_COLUMNS
 from dimforge.plans.snowflake import SNOW_BUILD_ORDER
-from dimforge.plans.warehouse import append_snowflake, load_snowflake, load_star
+from dimforge.plans.warehouse import (
+    ConstraintError,
+    append_snowflake,
+    assert_constraints,
+    load_snowflake,
+    load_star,
+)
 from dimforge.sources.storage import publish, read_published, scratch_path
 from dimforge.sources.tables import read_delta_sales, read_raw_sales
 from tests.rows import raw_rows
@@ -71,3 +78,12 @@ def test_new_customer_age_does_not_update(spark):
     append_snowflake(spark, model, delta, target)
     customers = read_published(spark, target, "dim_customer").collect()
     assert [(c.customer_key, c.customer_age) for c in customers] == [(1, 30)]
+
+
+def test_broken_constraints_are_counted(spark):
+    raw = raw_rows(spark, [{}])
+    model, _ = load_snowflake(spark, raw, scratch_path(spark, "tests", uuid.uuid4().hex))
+    brands = model["dim_brand"]
+    model.tables["dim_brand"] = brands.unionByName(brands)
+    with pytest.raises(ConstraintError, match="column_names='brand_key', repeated_values=1"):
+        assert_constraints(model, raw)
