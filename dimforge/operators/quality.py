@@ -49,6 +49,6 @@ def orphan_count(child: DataFrame, fk: str, parent: DataFrame, key: str) -> Data
     per_value = child.where(F.col(fk).isNotNull()).groupBy(F.col(fk).alias("_fk")).agg(
         F.count(F.lit(1)).alias("_n")
     )
-    parents = parent.select(F.col(key).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
+    parents = parent.select(F.col(key).alias("_pk"))
     missing = per_value.join(parents, per_value["_fk"] == parents["_pk"], "left_anti")
     return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphan_count"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dimforge.operators.dedup import exact_duplicate_groups, keep_first
 from dimforge.operators.keys import dense_key_by_digest, dense_key_by_number, dense_key_by_text
+from dimforge.operators.quality import orphan_count
 
 
 def test_digest_key_equals_global_rank(spark):
@@ -51,3 +52,9 @@ def test_exact_duplicates_tell_null_from_empty(spark):
     groups = exact_duplicate_groups(df, ["c1", "c2"], "sid").where("copies > 1")
     got = sorted((r.first_id, r.copies, r.last_id) for r in groups.collect())
     assert got == [(1, 2, 2), (3, 2, 4)]
+
+
+def test_orphans_are_counted_by_row(spark):
+    child = spark.createDataFrame([(1,), (1,), (2,), (3,), (3,), (None,)], "fk int")
+    parent = spark.createDataFrame([(1,), (1,), (2,), (None,)], "key int")
+    assert orphan_count(child, "fk", parent, "key").first().orphan_count == 2
