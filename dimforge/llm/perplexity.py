@@ -1,7 +1,7 @@
-"""Text quality by perplexity under an n-gram model of trusted text.
+"""Text quality by perplexity under an n-gram model of trusted text, and toxicity against a model of toxic text.
 
-The model is interpolated modified Kneser-Ney over bytes.  Its counts, contexts
-and discounts are tables that Spark builds and joins; no machine holds the
+Both models are interpolated modified Kneser-Ney over bytes.  Their counts, contexts
+and discounts are tables that Spark builds and joins; no machine holds a
 model.  Documents are scored in blocks: a block asks for the n-grams that it
 holds, the join with the model answers, and the block's texts are then scored
 in one task.
@@ -15,7 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.llm.shingles import chunks
@@ -27,6 +27,15 @@ ORDER = 4
 BLOCK_BYTES = 24 << 20
 #: Most labelled documents that teach the model; those with the least hashes are taken.
 MOST_TRUSTED = 200_000
+#: Bytes of a stretch that is compared under both models, about an insult with its spaces.
+STRETCH = 12
+#: Share of the stretches of a toxic text that are taken to be toxic themselves.
+TOXIC_SHARE = 0.02
+#: Bytes without evidence that are added to each text, so a few odd letters don't make it toxic.
+NEUTRAL_BYTES = 200
+
+#: Labels of documents that are good and not toxic, and of toxic ones.
+GOOD, TOXIC = "quality = 1 and coalesce(toxic, 0) = 0", "toxic = 1"
 
 
 def _grams(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -105,13 +114,20 @@ def train(spark: SparkSession, trusted: DataFrame) -> DataFrame:
     return materialize(spark, both, "ngram_model").df
 
 
+def train_both(spark: SparkSession, trusted: DataFrame, toxic: DataFrame) -> DataFrame:
+    """The models of two sets of texts in one table: key, p and backoff, toxic_p and toxic_backoff."""
+    other = train(spark, toxic).withColumnsRenamed({"p": "toxic_p", "backoff": "toxic_backoff"})
+    return materialize(spark, train(spark, trusted).join(other, "key", "full"), "ngram_model").df
+
+
 class Answers:
-    """The part of the model that a block asked for."""
+    """The part of a model that a block asked for."""
 
     def __init__(self, key: np.ndarray, p: np.ndarray, backoff: np.ndarray):
         order = np.argsort(key)
         self.key = np.concatenate([key[order], [np.iinfo(np.int64).max]])
         self.p, self.backoff = (np.concatenate([v[order], [np.nan]]) for v in (p, backoff))
+        self.empty = bool(np.isnan(self._find(self.backoff, key_of(0, np.zeros(1, np.int64)))[0]))
 
     def _find(self, values: np.ndarray, key: np.ndarray) -> np.ndarray:
         at = np.searchsorted(self.key, key)
@@ -145,48 +161,64 @@ def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"block": np.full(len(key), block), "key": key})
 
 
+def _toxic_evidence(ratio: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """How much the stretch up to each byte speaks for a text with some toxic stretches, from the log-ratios of its bytes."""
+    total = np.concatenate([[0], np.cumsum(ratio)])
+    end = np.arange(1, len(total))
+    begin = np.maximum(end - STRETCH, np.repeat(starts[:-1], np.diff(starts)))
+    return np.logaddexp(math.log(1 - TOXIC_SHARE), math.log(TOXIC_SHARE) + total[end] - total[begin])
+
+
 def _score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-    """The surprise of a block's texts."""
-    model = Answers(*(answers[c].to_numpy().astype(t) for c, t in (("key", np.int64), ("p", float), ("backoff", float))))
-    nats, size = np.zeros(texts.num_rows), np.zeros(texts.num_rows, np.int64)
+    """The surprise of a block's texts, and the evidence that they are toxic."""
+    key = answers["key"].to_numpy().astype(np.int64)
+    model, toxic = (Answers(key, *(answers[f"{of}{c}"].to_numpy().astype(float) for c in ("p", "backoff"))) for of in ("", "toxic_"))
+    nats, evidence, size = np.zeros(texts.num_rows), np.zeros(texts.num_rows), np.zeros(texts.num_rows, np.int64)
     for first, gram, starts in _grams(texts["text"].to_pylist()):
         known, which = np.unique(gram, return_inverse=True)
-        surprise = -np.log(model.probability(known.astype(np.int64)))[which]
+        known = known.astype(np.int64)
+        surprise = -np.log(model.probability(known))
         n = np.diff(starts)
         some = np.flatnonzero(n)
         size[first : first + len(n)] = n
         if len(some):
-            nats[first + some] = np.add.reduceat(surprise, starts[some])
-    return pa.table({"doc_id": texts["doc_id"], "lang": texts["lang"], "nats": nats, "bytes": size})
+            nats[first + some] = np.add.reduceat(surprise[which], starts[some])
+            if not toxic.empty:
+                ratio = np.log(toxic.probability(known)) + surprise
+                evidence[first + some] = np.add.reduceat(_toxic_evidence(ratio[which], starts), starts[some])
+    rate = pa.array(evidence / (size + NEUTRAL_BYTES), mask=(size == 0) | toxic.empty)
+    return pa.table({"doc_id": texts["doc_id"], "lang": texts["lang"], "nats": nats, "bytes": size, "toxicity": rate})
 
 
 def surprise(docs: DataFrame, model: DataFrame) -> DataFrame:
-    """What the model makes of every row of ``docs`` (doc_id, lang, text): doc_id, lang, nats and bytes.
+    """What both models make of every row of ``docs`` (doc_id, lang, text): doc_id, lang, nats, bytes and toxicity.
 
-    ``nats`` is the negative log-probability of the text, 0 without text.
+    ``nats`` is the negative log-probability of the text under the model of
+    trusted text, 0 without text.  ``toxicity`` is the evidence for each byte
+    that some stretches are toxic, null without text or a model of toxic text.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / BLOCK_BYTES))
     block = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)).cast("bigint")
     dealt = docs.select(block.alias("block"), F.col("doc_id").cast("bigint"), "text", F.col("lang").cast("string")).repartition(blocks, "block")
     asked = dealt.mapInArrow(_ask, "block bigint, key bigint").distinct()
-    answers = asked.join(model, "key").select("block", "key", "p", "backoff")
+    answers = asked.join(model, "key").select("block", *model.columns)
     return (
         dealt.groupBy("block")
         .cogroup(answers.groupBy("block"))
-        .applyInArrow(_score, "doc_id bigint, lang string, nats double, bytes bigint")
+        .applyInArrow(_score, "doc_id bigint, lang string, nats double, bytes bigint, toxicity double")
     )
 
 
-def labelled_good(labels: DataFrame, held_out: bool) -> DataFrame:
-    """Ids labelled good and not toxic: a fifth of them if ``held_out``, otherwise the rest."""
-    good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").cast("bigint")).distinct()
-    return good.where((F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0) == F.lit(held_out))
+def labelled(labels: DataFrame, kind: str, held_out: bool) -> DataFrame:
+    """Ids whose labels are of a ``kind``, GOOD or TOXIC: a fifth of them if ``held_out``, otherwise the rest."""
+    ids = labels.where(kind).select(F.col("doc_id").cast("bigint")).distinct()
+    return ids.where((F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0) == F.lit(held_out))
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame, most: int = MOST_TRUSTED) -> DataFrame:
     """The documents that teach the model, ``most`` of them at most."""
-    good = labelled_good(labels, held_out=False)
+    good = labelled(labels, GOOD, held_out=False)
     chosen = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     return docs.join(F.broadcast(chosen), "doc_id", "left_semi")
 
@@ -199,22 +231,28 @@ def classify_quality(
     margin: float = 1.1,
     prior_bytes: int = 64,
 ) -> DataFrame:
-    """The quality of every row of ``docs`` (doc_id, lang, text): doc_id, lang, perplexity, threshold, keep.
+    """The quality of every row of ``docs`` (doc_id, lang, text).
+
+    Returns doc_id, lang, perplexity, threshold, toxicity, toxicity_threshold and keep.
 
-    The model learns from documents that ``labels`` (doc_id, quality, toxic)
-    call good, but for a fifth of them.  A language's threshold is the
-    ``quantile`` of the perplexity of its documents in that fifth, times
+    The models learn from documents that ``labels`` (doc_id, quality, toxic)
+    call good and toxic, but for a fifth of each.  A language's threshold is the
+    ``quantile`` of the perplexity of its good documents in that fifth, times
     ``margin``; languages without any use that of all, and a null lang is a
     language too.  A text is scored as if
     ``prior_bytes`` more of its language's median came with it, so a few odd
-    letters don't reject it.  Documents without text are kept, as are all if
+    letters don't reject it.  The threshold of toxicity is the ``quantile`` of
+    the good documents too; where nearly all toxic ones lie higher, it is
+    halfway to them.  Documents without text are kept, as are all if
     too little is labelled good.
     """
-    model = train(spark, trusted_documents(docs, labels))
-    scores = materialize(spark, surprise(docs, model), "surprise").df
-    group = F.coalesce("lang", F.lit(""))
-    trusted = scores.where("bytes > 0").join(labelled_good(labels, held_out=True), "doc_id", "left_semi").withColumn("group", group)
+    toxic = docs.join(F.broadcast(labelled(labels, TOXIC, held_out=False)), "doc_id", "left_semi")
+    model = train_both(spark, trusted_documents(docs, labels), toxic)
+    scores = materialize(spark, surprise(docs, model), "surprise").df.withColumn("group", F.coalesce("lang", F.lit("")))
+    kinds = [labelled(labels, kind, held_out=True).withColumn("good", F.lit(kind == GOOD)) for kind in (GOOD, TOXIC)]
+    known = scores.where("bytes > 0").join(reduce(DataFrame.unionByName, kinds), "doc_id")
     rate = F.col("nats") / F.col("bytes")
+    trusted = known.where("good")
     centre = trusted.groupBy("group").agg(F.percentile_approx(rate, 0.5, 10000).alias("centre"))
     all_centre = trusted.agg(F.percentile_approx(rate, 0.5, 10000).alias("all_centre"))
 
@@ -224,10 +262,15 @@ def classify_quality(
         value = F.exp((F.col("nats") + prior_bytes * middle) / (F.col("bytes") + prior_bytes))
         return rows.withColumn("perplexity", F.when(F.col("bytes") > 0, value)).drop("centre", "all_centre")
 
-    limit = F.percentile_approx("perplexity", quantile, 10000) * margin
-    known = smoothed(trusted)
-    limits, all_limit = known.groupBy("group").agg(limit.alias("own")), known.agg(limit.alias("all"))
-    rows = smoothed(scores.withColumn("group", group)).join(F.broadcast(limits), "group", "left").join(F.broadcast(all_limit))
-    rows = rows.withColumn("threshold", F.coalesce("own", "all"))
-    keep = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
-    return rows.select("doc_id", "lang", "perplexity", "threshold", keep.alias("keep"))
+    def limit(column: str, share: float, good: bool = True) -> Column:
+        return F.percentile_approx(F.when(F.col("good") == good, F.col(column)), share, 10000)
+
+    clean = limit("toxicity", quantile)
+    toxic_limit = F.greatest(clean, (clean + limit("toxicity", 0.05, good=False)) / 2)
+    known = smoothed(known)
+    limits = known.groupBy("group").agg((limit("perplexity", quantile) * margin).alias("own"), toxic_limit.alias("own_toxic"))
+    all_limits = known.agg((limit("perplexity", quantile) * margin).alias("all"), toxic_limit.alias("all_toxic"))
+    rows = smoothed(scores).join(F.broadcast(limits), "group", "left").join(F.broadcast(all_limits))
+    rows = rows.withColumns({"threshold": F.coalesce("own", "all"), "toxicity_threshold": F.coalesce("own_toxic", "all_toxic")})
+    within = [F.coalesce(F.col(c) <= F.col(t), F.lit(True)) for c, t in (("perplexity", "threshold"), ("toxicity", "toxicity_threshold"))]
+    return rows.select("doc_id", "lang", "perplexity", "threshold", "toxicity", "toxicity_threshold", (within[0] & within[1]).alias("keep"))

@@ -45,3 +45,17 @@ def test_quality_rejects_what_trusted_text_does_not_say(spark):
     rows = {r.doc_id: r.keep for r in classify_quality(spark, docs, labels).collect()}
     assert [k for k, keep in rows.items() if not keep] == [41] and len(rows) == 44
     assert classify_quality(spark, docs, labels.where("quality = 0")).where("keep").count() == 44
+
+
+def test_quality_rejects_unlabelled_toxic_text(spark):
+    # Invented words; "dumastok" and "lorikbe" stand for insults.
+    def insulting(seed):
+        said = words(seed, 200).split()
+        said[::20] = ["dumastok", "lorikbe"] * 5
+        return " ".join(said)
+
+    docs = documents(spark, [words(k, 200) for k in range(60)] + [insulting(k) for k in range(60, 100)])
+    labels = spark.createDataFrame([(k, 1, int(k > 60)) for k in [*range(1, 51), *range(61, 91)]], "doc_id bigint, quality int, toxic int")
+    rows = {r.doc_id: r.keep for r in classify_quality(spark, docs, labels).collect()}
+    assert not any(rows[k] for k in range(91, 101))
+    assert all(rows[k] for k in range(51, 61))
