@@ -25,8 +25,6 @@ from dimforge.sources.storage import materialize
 ORDER = 4
 #: Bytes of text in a block.
 BLOCK_BYTES = 24 << 20
-#: Most labelled documents that teach the model; those with the least hashes are taken.
-MOST_TRUSTED = 200_000
 #: Bytes of a stretch that is compared under both models, about an insult with its spaces.
 STRETCH = 12
 #: Share of the stretches of a toxic text that are taken to be toxic themselves.
@@ -216,11 +214,9 @@ def labelled(labels: DataFrame, kind: str, held_out: bool) -> DataFrame:
     return ids.where((F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0) == F.lit(held_out))
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame, most: int = MOST_TRUSTED) -> DataFrame:
-    """The documents that teach the model, ``most`` of them at most."""
-    good = labelled(labels, GOOD, held_out=False)
-    chosen = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    return docs.join(F.broadcast(chosen), "doc_id", "left_semi")
+def teaching_documents(docs: DataFrame, labels: DataFrame, kind: str) -> DataFrame:
+    """All documents that teach the model of a ``kind``.  Only their ids are broadcast, so no text is shuffled."""
+    return docs.join(F.broadcast(labelled(labels, kind, held_out=False)), "doc_id", "left_semi")
 
 
 def classify_quality(
@@ -246,8 +242,7 @@ def classify_quality(
     halfway to them.  Documents without text are kept, as are all if
     too little is labelled good.
     """
-    toxic = docs.join(F.broadcast(labelled(labels, TOXIC, held_out=False)), "doc_id", "left_semi")
-    model = train_both(spark, trusted_documents(docs, labels), toxic)
+    model = train_both(spark, *(teaching_documents(docs, labels, kind) for kind in (GOOD, TOXIC)))
     scores = materialize(spark, surprise(docs, model), "surprise").df.withColumn("group", F.coalesce("lang", F.lit("")))
     kinds = [labelled(labels, kind, held_out=True).withColumn("good", F.lit(kind == GOOD)) for kind in (GOOD, TOXIC)]
     known = scores.where("bytes > 0").join(reduce(DataFrame.unionByName, kinds), "doc_id")

@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from dimforge.llm import perplexity
 from dimforge.llm.language_id import identify_language, learn_languages
 from dimforge.llm.perplexity import classify_quality
 from dimforge.llm.vantage_trees import nearest_vectors
@@ -59,3 +60,13 @@ def test_quality_rejects_unlabelled_toxic_text(spark):
     rows = {r.doc_id: r.keep for r in classify_quality(spark, docs, labels).collect()}
     assert not any(rows[k] for k in range(91, 101))
     assert all(rows[k] for k in range(51, 61))
+
+
+def test_all_trusted_documents_teach_the_model(spark, monkeypatch):
+    taught = []
+    train = perplexity.train
+    monkeypatch.setattr(perplexity, "train", lambda spark, docs: taught.append(docs.count()) or train(spark, docs))
+    docs = spark.range(260_000).selectExpr("id as doc_id", "'ab' as text", "'xx' as lang")
+    labels = docs.selectExpr("doc_id", "1 as quality", "0 as toxic")
+    classify_quality(spark, docs, labels)
+    assert max(taught) == docs.where("pmod(xxhash64(doc_id), 5) != 0").count() > 200_000
