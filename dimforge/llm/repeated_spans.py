@@ -1,11 +1,10 @@
 """Removal of long byte strings that stand in more than one place.
 
-A suffix array would order all positions by growing prefixes until they differ
-or agree for LENGTH bytes.  Here prefix doubling runs on few positions: every
-window of LENGTH bytes is represented by its anchor, the SEED-byte string in it
-with the least hash, which copies of the window choose alike.  Spark ranks the
-anchors' strings, drops those that are unique, and compares the rest over
-longer strings in ever smaller groups of windows until each window is settled.
+The method is anchored window hashing: every window of LENGTH bytes is
+represented by its anchor, the SEED-byte string in it with the least hash, which
+copies of the window choose alike.  Spark groups windows by the hashes of their
+anchors, drops those that are unique, and compares the rest by hashes of longer
+strings in ever smaller groups of windows until each window is settled.
 """
 
 from __future__ import annotations
