@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dimforge.llm.decontamination import find_leaks
 from dimforge.llm.language_id import identify_language, learn_languages
 from dimforge.llm.line_dedup import remove_repeated_lines
+from dimforge.llm.merge_replay import decode_texts, encode_texts
 from dimforge.llm.ngram_join import near_duplicates
 from dimforge.llm.packing import pack_documents
 from dimforge.llm.perplexity import classify_quality
@@ -84,3 +85,15 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def multilingual_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and checksum of every document's ids in the multilingual vocabulary, and of the bytes they stand for."""
+    ranks_file = tokenizer("byte_bpe_multi_50k.tiktoken")
+    decoded = decode_texts(encode_texts(_table(spark, data_dir, "documents"), ranks_file), ranks_file)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
