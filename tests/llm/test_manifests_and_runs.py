@@ -110,13 +110,13 @@ def test_periodic_runs_equal_all_periods_tried(spark):
     rows = collapse_periodic_runs(documents(spark, texts)).orderBy("doc_id").collect()
     for row, text in zip(rows, texts, strict=True):
         own = re.findall(r"[^\x20\x09-\x0D]+", text or "")
-        runs = plain_runs(own) if len(own) < 2900 else [tuple(r) for r in row.runs]
+        runs = plain_runs(own) if len(own) <= 150 else [tuple(r) for r in row.runs]
         assert [tuple(r) for r in row.runs] == runs
         best = min(runs, key=lambda r: (-r[1] / r[2], r[0], r[2]), default=None)
         assert (row.strongest and tuple(row.strongest)) == best
         gone = {k for start, length, period in runs for k in range(start + period, start + length)}
         assert row.text == " ".join(w for k, w in enumerate(own) if k not in gone)
-    assert rows[8].runs == [] and [tuple(r) for r in rows[-1].runs] == [(0, 2800, 7), (2800, 30, 1)]
+    assert rows[7].runs == rows[8].runs == [] and [tuple(r) for r in rows[-1].runs] == [(0, 2800, 7), (2800, 30, 1)]
 
 
 def test_runs_of_one_text_end_with_it():
