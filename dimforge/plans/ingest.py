@@ -3,7 +3,8 @@
 A file is good when its first record is the expected header and every other
 record has exactly the 50 fields.  A batch loads only when all its files are
 good; rows of a loaded batch are numbered in arrival order of batches, then
-file position in the batch, then record position in the file.
+file position in the batch, then record position in the file.  A ledger of loaded
+batches lets each one enter the raw table once.
 """
 
 from __future__ import annotations
@@ -15,12 +16,15 @@ from pyspark.sql import functions as F
 
 from dimforge.functions.columns import SALE_COLUMNS
 from dimforge.operators.keys import with_dense_key
+from dimforge.sources.builds import Build
 from dimforge.sources.csv_files import CORRUPT_COLUMN, read_csv_records, write_bodies
-from dimforge.sources.storage import publish, read_published, scratch_path
-from dimforge.sources.tables import read_upload_files
+from dimforge.sources.storage import materialize, scratch_path
+from dimforge.sources.tables import RAW_TABLE, read_upload_files
 
 # Batches per bucket when numbering loaded rows (at most 4,000 rows a batch).
 BATCHES_PER_BUCKET = 256
+#: Tables beside the raw one: every loaded row with its file and batch, the ledger of batches, and refused files.
+LOADED_ROWS, LEDGER, REJECTED = "loaded_rows", "loaded_batches", "rejected_files"
 
 
 def parse_upload_files(spark: SparkSession, files: DataFrame, work_dir: str) -> DataFrame:
@@ -58,16 +62,18 @@ def file_verdicts(files: DataFrame, records: DataFrame) -> DataFrame:
     return joined.withColumn("reason", reason).withColumn("good", F.col("reason").isNull())
 
 
-def load_upload_batches(
-    spark: SparkSession, files: DataFrame, target: str
-) -> tuple[DataFrame, DataFrame]:
-    """Parse the uploads, publish loaded rows and rejected files under ``target``.
+def load_upload_batches(build: Build, files: DataFrame) -> DataFrame:
+    """Append the rows of new good batches to the raw table of ``build``; returns the rejected files.
 
-    Returns (loaded rows, rejected files).  Loaded rows carry file_id,
-    record_no, source_row_id and the 50 sale columns, verbatim.
+    A batch in the ledger is not read again, even if it was withdrawn since.  Row numbers
+    continue from the highest in the raw table.  Values are kept verbatim.
+    Nothing is live before the build is committed.
     """
-    run = uuid.uuid4().hex[:20]
-    records = parse_upload_files(spark, files, f"{target}/_work/{run}")
+    spark = build.spark
+    if LEDGER in build.segments:
+        files = files.join(build.read(LEDGER).select("batch_id"), "batch_id", "left_anti")
+    bodies = scratch_path(spark, "uploads", build.run)
+    records = materialize(spark, parse_upload_files(spark, files, bodies), "upload_records").df
     verdicts = file_verdicts(files, records)
     batches = verdicts.groupBy("batch_id").agg(
         F.min(F.col("good").cast("int")).alias("batch_good"),
@@ -76,7 +82,7 @@ def load_upload_batches(
     rejected = verdicts.join(batches, "batch_id").where(F.col("batch_good") == 0).select(
         "batch_id", "file_id", "file_name", "good", F.coalesce("reason", F.lit("batch has a bad file")).alias("reason")
     )
-    publish(spark, rejected, target, "rejected_files", run)
+    rejected, _ = build.write(REJECTED, rejected)
     good_batches = batches.where(F.col("batch_good") == 1)
     # Batches numbered by arrival; a bucket holds a bounded number of batches.
     batch_seq = with_dense_key(
@@ -88,30 +94,36 @@ def load_upload_batches(
         .join(verdicts.select("file_id", "batch_id", "load_order"), "file_id")
         .join(batch_seq.select("batch_id", "batch_seq"), "batch_id")
     )
+    last = build.read(RAW_TABLE).agg(F.max("source_row_id")).first()[0] if RAW_TABLE in build.segments else 0
     numbered = with_dense_key(
         rows,
         "source_row_id",
         ["batch_seq", "load_order", "record_no"],
         F.floor(F.col("batch_seq") / BATCHES_PER_BUCKET),
+        start=(last or 0) + 1,
         key_type="bigint",
     )
-    loaded = numbered.select("file_id", "record_no", "source_row_id", *SALE_COLUMNS)
-    publish(spark, loaded, target, "loaded_rows", run)
-    return loaded, rejected
+    loaded = materialize(spark, numbered.select("batch_id", "file_id", "record_no", "source_row_id", *SALE_COLUMNS), "loaded").df
+    build.add(RAW_TABLE, loaded.select("source_row_id", *SALE_COLUMNS))
+    build.add(LOADED_ROWS, loaded.select("batch_id", "file_id", "record_no", "source_row_id"))
+    build.add(LEDGER, good_batches.select("batch_id", "batch_arrival"))
+    return rejected
+
+
+def load_uploads(spark: SparkSession, files: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
+    """Load new batches of ``files`` into the raw table under ``target``.
+
+    Returns every row that uploads brought, with its file and its record there, and the rejected files.
+    """
+    build = Build.upon(spark, target)
+    rejected = load_upload_batches(build, files)
+    build.commit()
+    places = build.read(LOADED_ROWS).select("file_id", "record_no", "source_row_id")
+    loaded = places.join(build.read(RAW_TABLE), "source_row_id")
+    return loaded.select("file_id", "record_no", "source_row_id", *SALE_COLUMNS), rejected
 
 
 def load_sale_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the uploaded export files batch by batch into raw sale rows."""
     target = target or scratch_path(spark, "uploads", uuid.uuid4().hex)
-    files = read_upload_files(spark, data_dir)
-    load_upload_batches(spark, files, target)
-    return read_published(spark, target, "loaded_rows").select(
-        "file_id",
-        "record_no",
-        "source_row_id",
-        "id",
-        "customer_email",
-        "sale_date",
-        "sale_total_price",
-        "product_description",
-    )
+    return load_uploads(spark, read_upload_files(spark, data_dir), target)[0]

@@ -357,6 +357,21 @@ MARTS = {
     "report_product_quality": (product_quality_mart, ["avg_rating", "product_key"], "revenue"),
 }
 
+#: The columns that each published mart promises its readers.
+MART_SCHEMAS = {
+    "report_product_sales": "product_key int, product_name string, product_category_name string, brand_name string, "
+    "sales_count bigint, total_quantity bigint, revenue double, avg_rating double, product_reviews bigint",
+    "report_customer_sales": "customer_key int, customer_first_name string, customer_last_name string, "
+    "customer_email string, customer_country string, sales_count bigint, items_bought bigint, total_spent double, avg_check double",
+    "report_time_sales": "sale_year int, sale_month int, sales_count bigint, items_sold bigint, revenue double, avg_order_value double",
+    "report_store_sales": "store_key int, store_name string, store_city string, store_country string, "
+    "sales_count bigint, items_sold bigint, revenue double, avg_check double",
+    "report_supplier_sales": "supplier_key int, supplier_name string, supplier_country string, "
+    "sales_count bigint, items_sold bigint, revenue double, avg_product_price double",
+    "report_product_quality": "product_key int, product_name string, product_category_name string, avg_rating double, "
+    "total_reviews bigint, sales_count bigint, items_sold bigint, revenue double, rating_sales_correlation double",
+}
+
 # ------------------------------------------------------------------- top-k
 
 

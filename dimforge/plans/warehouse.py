@@ -1,11 +1,9 @@
 """Warehouse loads: full rebuilds, mart publishing and incremental appends.
 
-Tables are published under a target folder with versioned segments and an
-atomically replaced ``_CURRENT`` pointer (see ``sources.storage``).  A
-rebuild is labelled with a fingerprint of its input files; started again
-after a stop, it keeps every table already committed under the same label
-and writes only the rest, so the finished target equals an uninterrupted
-run and no reader ever sees a partial table.
+Every load is a build (``sources.builds``): its tables are written beside the
+live ones and go live together at its end, after its checks.  Readers never see
+tables of two loads.  A full rebuild that was stopped and is started again on
+the same input keeps the tables that it had finished.
 """
 
 from __future__ import annotations
@@ -13,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from dimforge.functions.columns import INTEGER_TEXT, SALE_COLUMNS, clean, to_date, to_decimal
 from dimforge.operators.keys import dense_key_by_digest, dense_key_by_number, dense_key_by_text
 from dimforge.plans.audits import (
+    STORED_DECIMALS,
     not_null_violations,
     reference_violations,
     unique_key_violations,
@@ -42,24 +42,16 @@ from dimforge.plans.entities import (
     SNOW_STORE,
     SNOW_SUPPLIER,
 )
-from dimforge.plans.star import Sink, build_star, star_model
-from dimforge.plans.star_reports import MARTS
-from dimforge.sources.storage import (
-    append_segment,
-    current_version,
-    publish,
-    published_rows,
-    read_published,
-    read_text,
-    scratch_path,
-    write_text,
-)
-from dimforge.sources.tables import read_delta_sales, read_raw_sales
+from dimforge.plans.star import build_star, star_model
+from dimforge.plans.star_reports import MART_SCHEMAS, MARTS
+from dimforge.plans.views import register_model, view_sizes
+from dimforge.sources.builds import Build
+from dimforge.sources.storage import publish, read_published, scratch_path
+from dimforge.sources.tables import RAW_TABLE, read_delta_sales, read_raw_sales, table_path
 
 RAW_NAME = "mock_data"
 # Bump when the model definitions change, so old outputs are not reused.
 MODEL_REVISION = "1"
-LOAD_STATE = "_LOAD"
 
 COUNT_SCHEMA = StructType(
     [StructField("table_name", StringType(), False), StructField("row_count", LongType(), False)]
@@ -81,52 +73,11 @@ def input_fingerprint(spark: SparkSession, df: DataFrame, kind: str) -> str:
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:20]
 
 
-def begin_load(spark: SparkSession, target: str, version: str) -> bool:
-    """Record that a load of ``version`` runs; true if one was left unfinished, whose tables can be kept."""
-    state = f"{version} started"
-    unfinished = read_text(spark, f"{target}/{LOAD_STATE}") == state
-    write_text(spark, f"{target}/{LOAD_STATE}", state)
-    return unfinished
-
-
-def end_load(spark: SparkSession, target: str, version: str) -> None:
-    """Record that every table was written, so that the next load replaces them all."""
-    write_text(spark, f"{target}/{LOAD_STATE}", f"{version} finished")
-
-
-def publishing_sink(
-    spark: SparkSession,
-    target: str,
-    version: str,
-    resume: bool = True,
-    before_commit: Callable[[str], None] | None = None,
-    written: dict[str, int] | None = None,
-) -> Sink:
-    """A sink that publishes each table under ``target``.
-
-    With ``resume``, a table whose current version already carries this
-    build's label is kept as it is and read back.
-    """
-
-    def sink(name: str, df: DataFrame) -> tuple[DataFrame, int]:
-        if resume and current_version(spark, target, name) == version:
-            rows = published_rows(spark, target, name)
-            if rows is not None:
-                if written is not None:
-                    written[name] = rows
-                return read_published(spark, target, name), rows
-        rows = publish(spark, df, target, name, version, before_commit=before_commit)
-        if written is not None:
-            written[name] = rows
-        return read_published(spark, target, name), rows
-
-    return sink
-
-
-def register_views(model: Model, prefix: str = "") -> None:
-    """Make every table of a model queryable by name in Spark SQL."""
-    for name, df in model.tables.items():
-        df.createOrReplaceTempView(f"{prefix}{name}")
+def _built(
+    build: Build, make: Callable[..., Model], raw: DataFrame, before_finish: Callable[[str], None] | None = None
+) -> Model:
+    """A model whose tables are written to ``build``."""
+    return make(build.spark, raw, lambda name, df: build.write(name, df, before_finish=before_finish))
 
 
 def _counts(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
@@ -146,28 +97,31 @@ def load_star(
     raw: DataFrame,
     target: str,
     resume: bool = True,
-    before_commit: Callable[[str], None] | None = None,
+    before_finish: Callable[[str], None] | None = None,
 ) -> tuple[Model, DataFrame]:
     """Rebuild the star model under ``target``: six dimensions, then the fact.
 
-    Returns the model read back from ``target`` and a (table_name, row_count)
-    table that includes the raw table as ``mock_data``.
+    ``before_finish`` is called with a table's name when its rows are written,
+    before the build counts it as finished.  Returns the model read back from
+    ``target`` and a (table_name, row_count) table that includes the raw table
+    as ``mock_data``.
     """
-    version = input_fingerprint(spark, raw, "star")
-    unfinished = begin_load(spark, target, version)
-    sink = publishing_sink(spark, target, version, resume and unfinished, before_commit)
-    model = build_star(spark, raw, sink)
-    end_load(spark, target, version)
-    register_views(model, "star_")
+    build = Build.begin(spark, target, input_fingerprint(spark, raw, "star"), resume)
+    model = _built(build, build_star, raw, before_finish)
+    build.commit()
     raw_rows = raw.count()
     counts = [(RAW_NAME, raw_rows), *[(n, model.rows[n]) for n in model.tables]]
     return model, _counts(spark, counts)
 
 
 def build_star_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Full rebuild of the star model from the raw table, with row counts."""
+    """Full rebuild of the star model from the raw table, with row counts.
+
+    Its tables and views are then those of the database ``star``.
+    """
     target = target or _new_target(spark, "star_warehouse")
     _, counts = load_star(spark, read_raw_sales(spark, data_dir), target)
+    register_model(spark, "star", target, [table_path(data_dir, RAW_TABLE)])
     return counts
 
 
@@ -186,35 +140,39 @@ def rebuild_star_with_delta(
     return counts.where(F.col("table_name") != RAW_NAME)
 
 
-def publish_marts(
-    spark: SparkSession, model: Model, target: str, version: str | None = None
-) -> DataFrame:
-    """Write the six report marts, each sorted by its sort key.
+class SchemaError(ValueError):
+    """A mart's columns are not the declared ones."""
+
+
+def with_declared_schema(name: str, mart: DataFrame, schema: str) -> DataFrame:
+    """``mart``, after a check that it has the columns of ``schema`` in order and type."""
+    declared = [(f.name, f.dataType.simpleString()) for f in StructType.fromDDL(schema)]
+    if mart.dtypes != declared:
+        raise SchemaError(f"{name} must have {declared}, not {mart.dtypes}")
+    return mart
+
+
+def write_marts(build: Build, model: Model) -> DataFrame:
+    """Write the six report marts to ``build``, each sorted by its sort key.
 
     Returns (mart_name, row_count, revenue_total) read from the written marts.
     """
-    version = version or uuid.uuid4().hex[:20]
     frames = []
-    for name, (build, sort_key, revenue_col) in MARTS.items():
-        rows = publish(spark, build(model), target, name, version, sort_by=sort_key)
-        written = read_published(spark, target, name)
-        frames.append(
-            written.agg(F.sum(F.col(revenue_col)).cast("double").alias("revenue_total")).select(
-                F.lit(name).alias("mart_name"),
-                F.lit(rows).cast("bigint").alias("row_count"),
-                "revenue_total",
-            )
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    for name, (make, sort_key, revenue_col) in MARTS.items():
+        mart = with_declared_schema(name, make(model), MART_SCHEMAS[name])
+        written, rows = build.write(name, mart, sort_by=sort_key)
+        # Doubles hold cents exactly enough to be read back as such, but their sum would drift.
+        total = F.sum(F.col(revenue_col).cast("decimal(28,2)")).cast("double").alias("revenue_total")
+        frames.append(written.agg(total).select(F.lit(name).alias("mart_name"), F.lit(rows).cast("bigint").alias("row_count"), "revenue_total"))
+    return reduce(DataFrame.unionByName, frames)
 
 
 def publish_report_marts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Compute the six marts from the star model and publish them sorted."""
-    target = target or _new_target(spark, "marts")
-    return publish_marts(spark, star_model(spark, data_dir), target)
+    build = Build.upon(spark, target or _new_target(spark, "marts"))
+    totals = write_marts(build, star_model(spark, data_dir))
+    build.commit()
+    return totals
 
 
 # ----------------------------------------------------------- snowflake
@@ -236,6 +194,8 @@ def strict_violations(raw: DataFrame) -> DataFrame:
             parsed = to_decimal(v, p, s)
         else:
             parsed = to_date(v)
+        if col == "sale_total_price":  # read with more places than it is stored with
+            parsed = F.round(parsed, 2).try_cast(STORED_DECIMALS[col])
         return v.isNotNull() & parsed.isNull()
 
     checks: list[tuple[str, F.Column]] = [
@@ -276,20 +236,19 @@ def load_snowflake(
 ) -> tuple[Model, DataFrame]:
     """Rebuild the snowflake model under ``target``, parents before children.
 
-    Fails before writing anything if a kept row holds an unparseable value,
-    and after writing if a key, not-null or reference constraint is broken.
+    Fails before writing anything if a kept row holds a value that does not
+    parse or fit, and before anything goes live if a key, not-null or reference
+    constraint is broken.
     """
     bad = strict_violations(raw).collect()
     if bad:
         listing = ", ".join(f"{r['column']} ({r['rows']} rows)" for r in bad)
         raise StrictTypingError(f"unparseable values, nothing written: {listing}")
-    version = input_fingerprint(spark, raw, "snowflake")
-    unfinished = begin_load(spark, target, version)
-    model = build_snowflake(spark, raw, publishing_sink(spark, target, version, resume and unfinished))
-    end_load(spark, target, version)
-    register_views(model, "snow_")
+    build = Build.begin(spark, target, input_fingerprint(spark, raw, "snowflake"), resume)
+    model = _built(build, build_snowflake, raw)
     if check:
         assert_constraints(model, raw)
+    build.commit()
     counts = [(RAW_NAME, raw.count()), *[(n, model.rows[n]) for n in SNOW_BUILD_ORDER]]
     return model, _counts(spark, counts)
 
@@ -310,9 +269,13 @@ def assert_constraints(model: Model, raw: DataFrame) -> None:
 def build_snowflake_warehouse(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Full strict rebuild of the snowflake model, with row counts per table."""
+    """Full strict rebuild of the snowflake model, with row counts per table.
+
+    Its tables and views are then those of the database ``snowflake``.
+    """
     target = target or _new_target(spark, "snowflake_warehouse")
     _, counts = load_snowflake(spark, read_raw_sales(spark, data_dir), target)
+    register_model(spark, "snowflake", target, [table_path(data_dir, RAW_TABLE)])
     return counts.orderBy("table_name")
 
 
@@ -377,19 +340,20 @@ def append_snowflake(
 
     Each table gains only identities it lacks (attributes from the lowest
     ``source_row_id`` among the new rows, keys continuing from the current
-    maximum), parents first so children link to new parents.  Rows with a
-    value that does not parse or fit go to ``quarantine`` whole.  Returns
+    maximum), parents first so children link to new parents; all additions go
+    live together.  Rows with a value that does not parse or fit go to
+    ``quarantine`` whole.  Returns
     (table_name, rows_before, rows_after).
     """
     accepted = set_aside_unstorable(spark, delta, target).select("source_row_id", *SALE_COLUMNS)
-    tables = dict(model.tables)
-    result = []
+    build, tables, result = Build.upon(spark, target), dict(model.tables), []
     for name in SNOW_BUILD_ORDER:
         before = model.rows[name]
         candidate = snow_table(accepted, name, tables)
-        added = append_segment(spark, new_rows(spark, name, candidate, tables[name]), target, name)
-        tables[name] = read_published(spark, target, name)
+        added = build.add(name, new_rows(spark, name, candidate, tables[name]))
+        tables[name] = build.read(name)
         result.append((name, before, before + added))
+    build.commit()
     schema = "table_name string, rows_before bigint, rows_after bigint"
     return spark.createDataFrame(result, schema)
 
@@ -401,3 +365,10 @@ def append_delta_snowflake(
     target = target or _new_target(spark, "snowflake_incremental")
     model, _ = load_snowflake(spark, read_raw_sales(spark, data_dir), target, check=False)
     return append_snowflake(spark, model, read_delta_sales(spark, data_dir), target)
+
+
+def query_views_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build both models, register their tables and report views, and read every view by its name."""
+    build_star_warehouse(spark, data_dir)
+    build_snowflake_warehouse(spark, data_dir)
+    return view_sizes(spark, {"star": "star", "snowflake": "snowflake"})

@@ -6,9 +6,11 @@ a shared file system that survives executor loss.  A local session without
 one gets a private temporary folder; a cluster session without one is an
 error, because a machine-local folder is not visible to other executors.
 
-Published tables use versioned folders and a small ``_CURRENT`` pointer that
-is replaced only after a version is completely written, so a reader never
-sees a half-written table and a restarted load can skip finished tables.
+Published tables use versioned folders and a small pointer that is replaced
+only after a version is completely written, so a reader never sees a
+half-written table.  A table has a ``_CURRENT`` pointer of its own, or is listed
+in the folder's ``_MODEL`` pointer with others that change together
+(``sources.builds``).
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CURRENT_POINTER = "_CURRENT"
+MODEL_POINTER = "_MODEL"
 VERSIONS_DIR = "_versions"
 
 
@@ -127,7 +130,21 @@ def materialize(spark: SparkSession, df: DataFrame, *parts: str) -> Materialized
     return Materialized(spark.read.parquet(path), rows, path)
 
 
+def model_segments(spark: SparkSession, target: str) -> dict[str, list[str]]:
+    """The files of every table that is live under ``target`` as part of a model."""
+    lines = (read_text(spark, f"{target}/{MODEL_POINTER}") or "").splitlines()
+    return {name: segments for name, *segments in map(str.split, lines)}
+
+
+def segment_path(target: str, name: str, segment: str) -> str:
+    """Where a segment lies: under its table, or anywhere if it is a whole path."""
+    return segment if "/" in segment else f"{target}/{name}/{VERSIONS_DIR}/{segment}"
+
+
 def _pointer(spark: SparkSession, target: str, name: str) -> list[str]:
+    listed = model_segments(spark, target).get(name)
+    if listed:
+        return listed
     text = read_text(spark, f"{target}/{name}/{CURRENT_POINTER}")
     return [line.strip() for line in (text or "").splitlines() if line.strip()]
 
@@ -142,7 +159,7 @@ def published_paths(spark: SparkSession, target: str, name: str) -> list[str]:
     segments = _pointer(spark, target, name)
     if not segments:
         raise FileNotFoundError(f"table {name} has not been published under {target}")
-    return [f"{target}/{name}/{VERSIONS_DIR}/{seg}" for seg in segments]
+    return [segment_path(target, name, segment) for segment in segments]
 
 
 def read_published(spark: SparkSession, target: str, name: str) -> DataFrame:
@@ -150,24 +167,14 @@ def read_published(spark: SparkSession, target: str, name: str) -> DataFrame:
     return spark.read.parquet(*published_paths(spark, target, name))
 
 
-def published_rows(spark: SparkSession, target: str, name: str) -> int | None:
-    """Rows of the current version, from the counts recorded at write time."""
-    total = 0
-    for path in published_paths(spark, target, name):
-        text = read_text(spark, f"{path}/_ROWS")
-        if text is None:
-            return None
-        total += int(text)
-    return total
-
-
-def _write_segment(
+def write_segment(
     spark: SparkSession,
     df: DataFrame,
     path: str,
-    sort_by: list[str] | None,
-    partition_by: list[str] | None,
+    sort_by: list[str] | None = None,
+    partition_by: list[str] | None = None,
 ) -> int:
+    """Write one part of a table and return its row count."""
     out = df
     if sort_by:
         order = [F.col(c).asc_nulls_first() for c in sort_by]
@@ -177,9 +184,7 @@ def _write_segment(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    rows = int(obs.get["rows"])
-    write_text(spark, f"{path}/_ROWS", str(rows))
-    return rows
+    return int(obs.get["rows"])
 
 
 def publish(
@@ -201,7 +206,7 @@ def publish(
     """
     segment = f"{version}.{uuid.uuid4().hex[:12]}"
     path = f"{target}/{name}/{VERSIONS_DIR}/{segment}"
-    rows = _write_segment(spark, df, path, sort_by, partition_by)
+    rows = write_segment(spark, df, path, sort_by, partition_by)
     if before_commit is not None:
         before_commit(name)
     write_text(spark, f"{target}/{name}/{CURRENT_POINTER}", segment)
@@ -228,6 +233,6 @@ def append_segment(
         label = segments[0].split(".")[0]
     segment = f"{label}.{uuid.uuid4().hex[:12]}"
     path = f"{target}/{name}/{VERSIONS_DIR}/{segment}"
-    rows = _write_segment(spark, df, path, None, None)
+    rows = write_segment(spark, df, path, None, None)
     write_text(spark, f"{target}/{name}/{CURRENT_POINTER}", "\n".join([*segments, segment]))
     return rows

@@ -5,7 +5,7 @@ import io
 import uuid
 
 from dimforge.functions.columns import SALE_COLUMNS
-from dimforge.plans.ingest import load_upload_batches
+from dimforge.plans.ingest import load_uploads
 from dimforge.sources.storage import scratch_path
 from dimforge.sources.tables import read_upload_files
 
@@ -36,7 +36,7 @@ def brute_force(files):
 def test_loader_matches_plain_csv_parse(spark, sf001):
     files = read_upload_files(spark, sf001)
     target = scratch_path(spark, "tests", "uploads", uuid.uuid4().hex)
-    loaded, rejected = load_upload_batches(spark, files, target)
+    loaded, rejected = load_uploads(spark, files, target)
     expected = brute_force(files.collect())
     got = loaded.orderBy("source_row_id").collect()
     assert len(got) == len(expected)
@@ -63,9 +63,23 @@ def test_quoted_newline_and_html_batch(spark):
     ).selectExpr("file_id", "batch_id", "file_name", "load_order",
                  "cast(arrived_at as timestamp_ntz) as arrived_at", "body")
     target = scratch_path(spark, "tests", "uploads", uuid.uuid4().hex)
-    loaded, rejected = load_upload_batches(spark, files, target)
+    loaded, rejected = load_uploads(spark, files, target)
     rows = loaded.collect()
     assert len(rows) == 1
     assert rows[0].id == "line1\nline2" and rows[0].customer_first_name is None
     assert rows[0].supplier_country == ""
     assert {r.file_id for r in rejected.collect()} == {2, 3}
+
+
+def test_each_batch_is_loaded_once_and_row_numbers_go_on(spark, sf0001):
+    files = read_upload_files(spark, sf0001)
+    target = scratch_path(spark, "tests", "uploads", uuid.uuid4().hex)
+    first_batches = files.where("batch_id <= 1")
+    first, _ = load_uploads(spark, first_batches, target)
+    n = first.count()
+    loaded, _ = load_uploads(spark, files, target)
+    assert loaded.where(f"source_row_id <= {n}").exceptAll(first).count() == 0
+    ids = [r.source_row_id for r in loaded.select("source_row_id").collect()]
+    assert sorted(ids) == list(range(1, len(ids) + 1))
+    again, _ = load_uploads(spark, files, target)
+    assert again.count() == len(ids)

@@ -9,12 +9,16 @@ from dimforge.functions.columns import SALE_COLUMNS
 from dimforge.plans.snowflake import SNOW_BUILD_ORDER
 from dimforge.plans.warehouse import (
     ConstraintError,
+    SchemaError,
+    StrictTypingError,
     append_snowflake,
     assert_constraints,
     load_snowflake,
     load_star,
+    with_declared_schema,
 )
-from dimforge.sources.storage import publish, read_published, scratch_path
+from dimforge.sources.builds import Build
+from dimforge.sources.storage import materialize, path_exists, publish, read_published, scratch_path
 from dimforge.sources.tables import read_delta_sales, read_raw_sales
 from tests.rows import raw_rows
 
@@ -36,6 +40,42 @@ def test_publish_replaces_and_keeps_previous_until_commit(spark):
     assert read_published(spark, target, "t").count() == 7
 
 
+def test_a_stopped_rebuild_keeps_nothing_from_before_it(spark):
+    target = scratch_path(spark, "tests", uuid.uuid4().hex)
+    raw = raw_rows(spark, [{}])
+    raw = materialize(spark, raw, "tests").df  # files, so that a restart knows its input again
+    load_star(spark, raw, target)
+    more = Build.upon(spark, target)
+    more.add("fact_sales", more.read("fact_sales"))
+    more.commit()
+    assert read_published(spark, target, "fact_sales").count() == 2
+    written = []
+
+    def stop(name):
+        written.append(name)
+        if len(written) == 7:
+            raise RuntimeError("stop")
+
+    with pytest.raises(RuntimeError):
+        load_star(spark, raw, target, before_finish=stop)
+    assert read_published(spark, target, "fact_sales").count() == 2  # readers keep the old model until the switch
+    load_star(spark, raw, target, before_finish=written.append)
+    assert read_published(spark, target, "fact_sales").count() == 1
+    assert written[7:] == ["fact_sales"]  # the dimensions were finished before the stop
+
+
+def test_a_total_that_does_not_fit_fails_before_anything_is_live(spark):
+    target = scratch_path(spark, "tests", uuid.uuid4().hex)
+    with pytest.raises(StrictTypingError, match="sale_total_price"):
+        load_snowflake(spark, raw_rows(spark, [{}, {"sale_total_price": "12345678901.00"}]), target)
+    assert not path_exists(spark, target)
+
+
+def test_marts_have_declared_columns(spark):
+    with pytest.raises(SchemaError, match="report_x"):
+        with_declared_schema("report_x", spark.range(1), "id int")
+
+
 def test_star_rebuild_twice_gives_same_tables(spark, sf0001):
     raw = read_raw_sales(spark, sf0001)
     t1 = scratch_path(spark, "tests", uuid.uuid4().hex)
