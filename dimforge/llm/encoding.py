@@ -18,7 +18,7 @@ PIECES = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
 WORD_AND_SIGNS = re.compile(f"( ?[{LATIN}]+)([-.,;:!?)\"]*)")
 #: Characters of remembered pieces after which older ones start to be forgotten.
-MEMORY_CHARS = 8_000_000
+MEMORY_CHARS = 4_000_000
 
 
 def pack_ids(ids: list[int]) -> bytes:

@@ -23,7 +23,7 @@ from dimforge.sources.storage import materialize
 #: Texts of a bucket, and n-grams in them, that are compared with each other at once.
 BLOCK_TEXTS, BLOCK_NGRAMS = 512, 1_500_000
 #: Columns of the text-by-n-gram matrix that are multiplied at once.
-COLUMNS = 8192
+COLUMNS = 2048
 
 
 def band_shape(threshold: float, recall: float) -> tuple[int, int]:
@@ -122,8 +122,10 @@ def _compare(n: int, threshold: float):
     def compare(block: pa.Table) -> pa.Table:
         node = block["node"].to_numpy()
         bands = np.array(block["bands"].to_pylist())
-        same = bands[:, None, :] == bands[None, :, :]
-        here = same.any(2) & (same.argmax(2) == block["band"][0].as_py())  # other bands leave the pair to their first
+        own = block["band"][0].as_py()
+        here = bands[:, own, None] == bands[None, :, own]
+        for band in range(own):  # a pair is left to the first band in which it meets
+            here &= bands[:, band, None] != bands[None, :, band]
         side = block["side"].to_numpy()
         if block["left"][0].as_py() != block["right"][0].as_py():
             here &= side[:, None] != side[None, :]

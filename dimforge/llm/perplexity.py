@@ -24,7 +24,7 @@ from dimforge.sources.storage import materialize
 #: Bytes in an n-gram.
 ORDER = 4
 #: Bytes of text in a block.
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 12 << 20
 #: Bytes of a stretch that is compared under both models, about an insult with its spaces.
 STRETCH = 12
 #: Share of the stretches of a toxic text that are taken to be toxic themselves.
@@ -215,8 +215,12 @@ def labelled(labels: DataFrame, kind: str, held_out: bool) -> DataFrame:
 
 
 def teaching_documents(docs: DataFrame, labels: DataFrame, kind: str) -> DataFrame:
-    """All documents that teach the model of a ``kind``.  Only their ids are broadcast, so no text is shuffled."""
-    return docs.join(F.broadcast(labelled(labels, kind, held_out=False)), "doc_id", "left_semi")
+    """All documents that teach the model of a ``kind``.
+
+    Their ids are written first: Spark then knows their size, and shuffles no text as long as they can be broadcast.
+    """
+    ids = materialize(docs.sparkSession, labelled(labels, kind, held_out=False), "labelled").df
+    return docs.join(ids, "doc_id", "left_semi")
 
 
 def classify_quality(
