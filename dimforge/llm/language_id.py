@@ -7,7 +7,6 @@ bits are counted per language over a text and corrected for false positives.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +23,6 @@ LEAST_RATE, LEAST_RATIO = 2e-5, 0.3
 BYTES = 4
 HASHES = 3
 SLOTS_PER_GRAM = 16
-LETTER = re.compile(r"[^\W\d_]")
 #: ASCII signs, digits and white space all count as a space.
 PLAIN = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 
@@ -120,7 +118,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, model: LanguageFilte
         for given in batches:
             texts = given.column(1).to_pylist()
             lang, score = ["und"] * len(texts), np.zeros(len(texts))
-            some = [k for k, t in enumerate(texts) if t and LETTER.search(t)] if filter_.langs else []
+            some = [k for k, t in enumerate(texts) if t and any(map(str.isalpha, t))] if filter_.langs else []
             if some:
                 shares = filter_.shares([texts[k] for k in some])
                 best = shares.argmax(1)
