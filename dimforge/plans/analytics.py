@@ -21,6 +21,7 @@ from dimforge.plans.star_reports import (
     product_quality_mart,
     time_sales_mart,
 )
+from dimforge.sources.storage import materialize
 
 # Relative standard deviation of the HyperLogLog++ distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -156,32 +157,49 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cluster_customers_by_spending(
-    spark: SparkSession, data_dir: str, k: int = SEGMENTS, seed: int = 7
-) -> DataFrame:
-    """Behaviour segments of customers by frequency, spend and average check.
+def cluster_customers(spark: SparkSession, feats: DataFrame, k: int = SEGMENTS, seed: int = 7) -> DataFrame:
+    """``feats`` (of :func:`customer_features`) with each customer's ``segment``, from 0 by ascending mean spend.
 
-    Features are log-scaled and standardised, then clustered with Spark ML
-    k-means; segments are numbered from 0 by ascending mean spend.
+    The measures, null as 0, are divided by their population standard deviation
+    (a constant one is left out) and clustered with k-means until no customer moves.
     """
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
-
-    feats = customer_features(spark, data_dir)
-    logged = feats.select(
-        "*",
-        *[F.log1p(F.coalesce(F.col(c), F.lit(0.0))).alias(f"_l{i}")
-          for i, c in enumerate(["sales_count", "total_spent", "avg_check"])],
-    )
-    vec = VectorAssembler(inputCols=["_l0", "_l1", "_l2"], outputCol="_raw").transform(logged)
-    scaled = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True).fit(vec).transform(vec)
-    model = KMeans(k=k, seed=seed, featuresCol="_x", predictionCol="_c").fit(scaled)
-    assigned = model.transform(scaled)
-    order = assigned.groupBy("_c").agg(F.avg("total_spent").alias("_m")).select(
-        "_c", (F.row_number().over(Window.orderBy("_m", "_c")) - 1).alias("segment")
-    )
-    return assigned.join(F.broadcast(order), "_c").select(
-        "customer_key", "sales_count", "total_spent", "avg_check", F.col("segment").cast("int")
+    from pyspark.ml.feature import VectorAssembler
+
+    feats = materialize(spark, feats, "customer_features").df
+    value = {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in ("sales_count", "total_spent", "avg_check")}
+    spread = feats.agg(*[F.stddev_pop(v).alias(c) for c, v in value.items()]).first().asDict()
+    used = [c for c in value if spread[c]]
+    if not used:  # no customers, or no difference between them
+        return feats.withColumn("segment", F.lit(0))
+    scaled = feats.select("*", *[(value[c] / spread[c]).alias(f"_{c}") for c in used])
+    points = VectorAssembler(inputCols=[f"_{c}" for c in used], outputCol="_x").transform(scaled)
+    k = min(k, points.select("_x").distinct().limit(k).count())  # no more segments than different customers
+    if k < 2:
+        return feats.withColumn("segment", F.lit(0))
+    model = KMeans(k=k, seed=seed, maxIter=500, tol=0.0, featuresCol="_x", predictionCol="_c").fit(points)
+    assigned = model.transform(points)
+    order = assigned.groupBy("_c").agg(F.avg(value["total_spent"]).alias("_m"))
+    # One row per segment.
+    order = order.select("_c", (F.row_number().over(Window.orderBy("_m", "_c")) - 1).alias("segment"))
+    return assigned.join(F.broadcast(order), "_c").select(*feats.columns, F.col("segment").cast("int"))
+
+
+def cluster_customers_by_spending(spark: SparkSession, data_dir: str, k: int = SEGMENTS) -> DataFrame:
+    """Behaviour segments of customers by frequency, spend and average check."""
+    return cluster_customers(spark, customer_features(spark, data_dir), k)
+
+
+def customer_segment_summary(spark: SparkSession, data_dir: str, k: int = SEGMENTS) -> DataFrame:
+    """Size of each customer segment and its mean frequency, spend and average check."""
+    means = {"mean_frequency": "sales_count", "mean_spend": "total_spent", "mean_average_check": "avg_check"}
+    return (
+        cluster_customers_by_spending(spark, data_dir, k)
+        .groupBy("segment")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            *[F.avg(F.coalesce(F.col(c).cast("double"), F.lit(0.0))).alias(name) for name, c in means.items()],
+        )
     )
 
 

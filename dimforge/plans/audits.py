@@ -463,6 +463,9 @@ def profile_columns(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
             F.count_if(F.trim("raw") != F.col("raw")).alias("padded"),
         )
     )
+    # One row for each column, so that an empty table has a profile too.
+    named = df.sparkSession.createDataFrame([(c, 0, 0, 0) for c in columns], "column_name string, rows bigint, nulls bigint, padded bigint")
+    per_value = per_value.unionByName(named.withColumn("value", F.lit(None).cast("string")))
     present = F.col("value").isNotNull()
     top = F.min(F.when(present, F.struct((-F.col("rows")).alias("order"), "value", "rows")))
     return per_value.groupBy("column_name").agg(

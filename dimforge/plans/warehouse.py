@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,12 +42,14 @@ from dimforge.plans.entities import (
     SNOW_SELLER,
     SNOW_STORE,
     SNOW_SUPPLIER,
+    STAR_ENTITIES,
+    EntitySpec,
 )
-from dimforge.plans.star import build_star, star_model
+from dimforge.plans.star import build_star, star_dimension, star_fact, star_model
 from dimforge.plans.star_reports import MART_SCHEMAS, MARTS
 from dimforge.plans.views import register_model, view_sizes
 from dimforge.sources.builds import Build
-from dimforge.sources.storage import publish, read_published, scratch_path
+from dimforge.sources.storage import materialize, publish, read_published, scratch_path
 from dimforge.sources.tables import RAW_TABLE, read_delta_sales, read_raw_sales, table_path
 
 RAW_NAME = "mock_data"
@@ -140,6 +143,39 @@ def rebuild_star_with_delta(
     return counts.where(F.col("table_name") != RAW_NAME)
 
 
+def append_star(spark: SparkSession, lines: DataFrame, target: str, label: str | None = None) -> None:
+    """Add sale lines to the star model live under ``target``: new members, then one fact for each line.
+
+    Members that exist keep their key and attributes; keys of new ones continue
+    from the highest.  Everything goes live at once, in files that bear ``label``.
+    """
+    build = Build.upon(spark, target, label)
+    lines = materialize(spark, lines, "arrived").df
+
+    def extend(spec: EntitySpec) -> DataFrame:
+        known = build.read(spec.table)
+        fresh = star_dimension(lines, spec).join(known.select(spec.natural_key), spec.natural_key, "left_anti")
+        keyed = dense_key_by_digest(fresh.drop(spec.key), spec.key, spec.natural_key, _max_key(known, spec.key) + 1)
+        build.add(spec.table, keyed.select(*known.columns))
+        return build.read(spec.table)
+
+    with ThreadPoolExecutor(len(STAR_ENTITIES)) as pool:
+        dims = dict(zip([spec.table for spec in STAR_ENTITIES], pool.map(extend, STAR_ENTITIES)))
+    known = build.read("fact_sales")
+    key = (F.col("sale_key") + _max_key(known, "sale_key")).cast(known.schema["sale_key"].dataType)
+    build.add("fact_sales", star_fact(lines, dims).withColumn("sale_key", key).select(*known.columns))
+    build.commit()
+
+
+def facts_with_natural_keys(spark: SparkSession, target: str) -> DataFrame:
+    """Facts of the star model under ``target`` with the natural keys of their members in place of the surrogate keys."""
+    facts = read_published(spark, target, "fact_sales")
+    for spec in STAR_ENTITIES:
+        facts = facts.join(read_published(spark, target, spec.table).select(spec.key, spec.natural_key), spec.key, "left")
+    measures = ["source_row_id", "sale_date", "sale_quantity", "sale_total_price", "sale_unit_price"]
+    return facts.select(*measures, *[spec.natural_key for spec in STAR_ENTITIES])
+
+
 class SchemaError(ValueError):
     """A mart's columns are not the declared ones."""
 

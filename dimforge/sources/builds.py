@@ -41,9 +41,12 @@ class Build:
         return cls(spark, target, run, {})
 
     @classmethod
-    def upon(cls, spark: SparkSession, target: str) -> Build:
-        """Start from the live tables: those not written anew stay, and :meth:`add` appends to them."""
-        return cls(spark, target, uuid.uuid4().hex[:20], model_segments(spark, target))
+    def upon(cls, spark: SparkSession, target: str, run: str | None = None) -> Build:
+        """Start from the live tables: those not written anew stay, and :meth:`add` appends to them.
+
+        ``run`` labels what this build writes.
+        """
+        return cls(spark, target, run or uuid.uuid4().hex[:20], model_segments(spark, target))
 
     def _write(self, name: str, df: DataFrame, sort_by: list[str] | None) -> tuple[str, int]:
         segment = f"{self.run}.{uuid.uuid4().hex[:12]}"

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dimforge.functions.columns import SALE_COLUMNS, clean, to_date, to_decimal, to_int, unit_price
+from dimforge.functions.columns import SALE_COLUMNS, clean, to_date, to_decimal, to_int
 from dimforge.plans.entities import STAR_STORE
-from dimforge.plans.star import natural_keys
+from dimforge.plans.warehouse import append_star
 from dimforge.sources.storage import (
     append_segment,
     current_version,
@@ -192,7 +192,9 @@ def store_totals(lines: DataFrame) -> DataFrame:
 
 
 def seed_store_totals(spark: SparkSession, raw: DataFrame, target: str) -> None:
-    """Starting store totals from the staged raw table."""
+    """Starting store totals from the staged raw table, unless there are totals already."""
+    if current_version(spark, target, "store_totals") is not None:
+        return
     merge_totals(spark, target, "store_totals", store_totals(raw), ["store_natural_key"], "seed")
 
 
@@ -208,49 +210,18 @@ def store_revenue_stream(
     return _start(stream, handle, checkpoint, "store_revenue")
 
 
-FACT_STREAM_COLUMNS = (
-    "source_row_id",
-    "sale_date",
-    "sale_quantity",
-    "sale_total_price",
-    "sale_unit_price",
-    "customer_natural_key",
-    "seller_natural_key",
-    "product_natural_key",
-    "store_natural_key",
-    "supplier_natural_key",
-    "pet_natural_key",
-)
-
-
-def fact_lines(lines: DataFrame) -> DataFrame:
-    """Star facts of arriving lines, keyed by the natural keys of their entities.
-
-    Every entity a line names is, by construction, among the entities of raw
-    plus all arrived lines, so its natural key resolves; a blank identifying
-    column gives NULL.
-    """
-    typed = lines.select(
-        "source_row_id",
-        to_date(clean("sale_date")).alias("sale_date"),
-        to_int(clean("sale_quantity")).alias("sale_quantity"),
-        to_decimal(clean("sale_total_price"), 18, 2).alias("sale_total_price"),
-    ).withColumn(
-        "sale_unit_price", unit_price("sale_total_price", "sale_quantity").cast("decimal(18,2)")
-    )
-    return typed.join(natural_keys(lines), "source_row_id").select(*FACT_STREAM_COLUMNS)
-
-
 def fact_append_stream(
     spark: SparkSession, stream: DataFrame, target: str, checkpoint: str
 ) -> StreamingQuery:
-    """Append one fact per arriving line to ``target/fact_sales``."""
+    """Add every arriving line to the star model under ``target``: new members to its dimensions, then its fact.
+
+    Each micro-batch goes live whole and bears its number, so one that is repeated after a stop changes nothing.
+    """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         label = _epoch_label(epoch_id)
-        if label in segment_labels(spark, target, "fact_sales"):
-            return
-        append_segment(spark, fact_lines(batch), target, "fact_sales", label)
+        if label not in segment_labels(spark, target, "fact_sales"):
+            append_star(spark, batch.select("source_row_id", *SALE_COLUMNS), target, label)
 
     return _start(stream, handle, checkpoint, "fact_append")
 
