@@ -72,3 +72,8 @@ def test_models_differ_where_a_city_has_no_country(spark):
     raw = raw_rows(spark, [{}, {"store_name": "Far", "store_country": None}])
     found = model_differences(build_star(spark, raw), build_snowflake(spark, raw)).collect()
     assert [tuple(r) for r in found] == [(2, "store_city", "Lima", None)]
+
+
+def test_an_empty_table_has_a_profile(spark):
+    rows = profile_columns(raw_rows(spark, [{}]).limit(0), ("customer_email", "store_name")).collect()
+    assert sorted(r[:] for r in rows) == [(c, 0, 0, 0, 0, None, 0, 0) for c in ("customer_email", "store_name")]
