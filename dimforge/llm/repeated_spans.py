@@ -1,29 +1,32 @@
 """Removal of long byte strings that stand in more than one place.
 
-The method is anchored window hashing: every window of LENGTH bytes is
-represented by its anchor, the SEED-byte string in it with the least hash, which
-copies of the window choose alike.  Spark groups windows by the hashes of their
-anchors, drops those that are unique, and compares the rest by hashes of longer
-strings in ever smaller groups of windows until each window is settled.
+The method is prefix doubling.  A position's rank names the string that starts
+there; ranks of twice the length come from the pairs of ranks at a position and
+one length further on, which Spark sorts and ranks anew.  Positions whose pair is
+unique are dropped after every round, and the last round covers LENGTH bytes.
+
+Most positions never enter the first round.  The SEED-byte string with the least
+hash in a window of LENGTH bytes, its anchor, is the same in every copy of the
+window, so windows whose anchor is unique are unique.  Neighbouring windows with
+one anchor form a run, and of equal runs only one is ranked.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimforge.llm.shingles import mix, prefix_hashes, span_hashes
 from dimforge.sources.storage import materialize
 
 LENGTH, SEED = 400, 128
-#: Windows of an anchor that are compared together in each round after the first.
-STEPS = (16, 1)
-RANGE_SCHEMA = "doc_id bigint, mark int, low int, high int, anchor int, weight int, inner bigint, outer bigint"
+#: Length of the strings that the first ranks name; each round doubles it up to LENGTH.
+FIRST = 100
+RANGE_SCHEMA = "doc_id bigint, mark int, low int, high int, inner bigint, outer bigint"
 
 
 def least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
@@ -36,16 +39,16 @@ def least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(least[: len(least) - rest], least[rest:]) if rest else least
 
 
-def _ranges(ids: tuple, low, high, anchor, weight, inner, outer) -> pa.RecordBatch:
+def _ranges(ids: tuple, low, high, inner, outer) -> pa.RecordBatch:
     n = len(low)
     columns = [pa.array([ids[0]] * n, pa.int64()), pa.array([ids[1]] * n, pa.int32())]
-    columns += [pa.array(np.asarray(c).astype(np.int32)) for c in (low, high, anchor, weight)]
+    columns += [pa.array(np.asarray(c).astype(np.int32)) for c in (low, high)]
     columns += [pa.array(c.view(np.int64)) for c in (inner, outer)]
-    return pa.RecordBatch.from_arrays(columns, ["doc_id", "mark", "low", "high", "anchor", "weight", "inner", "outer"])
+    return pa.RecordBatch.from_arrays(columns, ["doc_id", "mark", "low", "high", "inner", "outer"])
 
 
 def anchored(prefix: np.ndarray) -> tuple[np.ndarray, ...]:
-    """All windows of a text in runs with one anchor: first and last start, anchor, and hashes of the seed and of the run."""
+    """All windows of a text in runs with one anchor: first and last start, and hashes of the seed and of the run."""
     at = np.arange(len(prefix) - SEED)
     seed = span_hashes(prefix, at, at + SEED)
     # Half of the hash, then the position: the first of equal seeds is the anchor.
@@ -54,7 +57,7 @@ def anchored(prefix: np.ndarray) -> tuple[np.ndarray, ...]:
     low = np.flatnonzero(np.diff(anchor, prepend=-1))
     high = np.concatenate([low[1:], [len(anchor)]]) - 1
     anchor = anchor[low]
-    return low, high, anchor, seed[anchor], _placed(span_hashes(prefix, low, high + LENGTH), anchor - low)
+    return low, high, seed[anchor], _placed(span_hashes(prefix, low, high + LENGTH), anchor - low)
 
 
 def _placed(hashes: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -67,47 +70,70 @@ def _first_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for doc_id, mark, text in zip(given.column(0).to_pylist(), given.column(1).to_pylist(), given.column(2)):
             data = np.frombuffer(text.as_py(), np.uint8)
             if len(data) >= LENGTH:
-                low, high, anchor, inner, outer = anchored(prefix_hashes(data))
-                yield _ranges((doc_id, mark), low, high, anchor, np.ones(len(low)), inner, outer)
-
-
-def _smaller_ranges(step: int):
-    """A task's function that splits open ranges at every ``step``-th distance from the anchor."""
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for given in batches:
-            for row in zip(*given.columns):
-                doc_id, mark, text, open_ = (v.as_py() for v in row)
-                prefix = prefix_hashes(np.frombuffer(text, np.uint8))
-                low, high, anchor, weight = np.array([tuple(r.values()) for r in open_], np.int64).T
-                first = (anchor - high) // step
-                n = (anchor - low) // step - first + 1
-                of = np.repeat(np.arange(len(n)), n)
-                block = first[of] + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                near, far = block * step, block * step + step - 1
-                low = np.maximum(low[of], anchor[of] - far)
-                high = np.minimum(high[of], anchor[of] - near)
-                anchor = anchor[of]
-                inner = _placed(span_hashes(prefix, anchor - near, anchor - far + LENGTH), near)
-                outer = _placed(span_hashes(prefix, low, high + LENGTH), anchor - low)
-                yield _ranges((doc_id, mark), low, high, anchor, weight[of], inner, outer)
-
-    return split
+                yield _ranges((doc_id, mark), *anchored(prefix_hashes(data)))
+
+
+POSITION_SCHEMA = "doc_id bigint, mark int, at int, copied int, rank bigint, next bigint"
+
+
+def _positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Positions that open windows need, each with the first ranks there and FIRST bytes further on.
+
+    These are the starts of the windows and the places at every second length
+    after them.  ``copied`` bytes from there on have a copy in an equal run that
+    isn't ranked itself.
+    """
+    for given in batches:
+        for row in zip(*given.columns):
+            doc_id, mark, text, open_ = (v.as_py() for v in row)
+            prefix = prefix_hashes(np.frombuffer(text, np.uint8))
+            copied = np.full(len(text), -1, np.int32)
+            for run in open_:
+                end = run["high"] + LENGTH
+                for low in range(run["low"], run["low"] + LENGTH, 2 * FIRST):
+                    high = low + run["high"] - run["low"] + 1
+                    reach = end - np.arange(low, high) if run["equal"] else 0
+                    copied[low:high] = np.maximum(copied[low:high], reach)
+            at = np.flatnonzero(copied >= 0)
+            ranks = [span_hashes(prefix, at + k, at + k + FIRST).view(np.int64) for k in (0, FIRST)]
+            columns = [pa.array([doc_id] * len(at), pa.int64()), pa.array([mark] * len(at), pa.int32())]
+            columns += [pa.array(at.astype(np.int32)), pa.array(copied[at]), *map(pa.array, ranks)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "mark", "at", "copied", "rank", "next"])
+
+
+def _reranked(pairs: DataFrame, length: int) -> DataFrame:
+    """Positions whose pair of ranks, now for ``length`` bytes, is not unique, with one rank for the pair."""
+    pair = ["rank", "next"]
+    times = F.when(F.col("copied") >= length, 2).otherwise(1)
+    shared = pairs.groupBy(*pair).agg(F.sum(times).alias("n")).where("n > 1").drop("n")
+    return pairs.join(shared, pair).select("doc_id", "mark", "at", "copied", F.xxhash64(*pair).alias("rank"))
+
+
+def doubled(spark: SparkSession, pairs: DataFrame) -> DataFrame:
+    """Positions (doc_id, mark, at) whose LENGTH bytes stand elsewhere too."""
+    length = 2 * FIRST
+    ranked = _reranked(pairs, length)
+    while length < LENGTH:
+        ahead = Window.partitionBy("doc_id", "mark").orderBy("at").rangeBetween(length, length)
+        pairs = ranked.withColumn("next", F.max("rank").over(ahead)).where("next is not null")
+        length *= 2
+        ranked = _reranked(materialize(spark, pairs, "ranks").df, length)
+    return ranked.select("doc_id", "mark", "at")
 
 
 def _settle(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Ranges whose every window repeats, and those to compare more closely.
+    """Ranges whose every window repeats, and those whose windows need ranks.
 
     ``inner`` is common to a range's windows, so they are unique if it is;
     ``outer`` holds them all, so they repeat if it does.  Of ranges with equal
-    ``outer`` one goes on, counting twice, if others with its ``inner`` are open.
+    ``outer`` one goes on, marked ``equal``, if others with its ``inner`` are open.
     """
     groups = ranges.groupBy("inner", "outer").agg(
-        F.sum("weight").alias("n"), F.min(F.struct("doc_id", "mark", "low", "high", "anchor")).alias("one")
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "mark", "low", "high")).alias("one")
     )
     repeated = ranges.join(groups.where("n > 1").select("inner", "outer"), ["inner", "outer"], "left_semi")
     unclear = groups.groupBy("inner").agg(F.sum("n").alias("total"), F.min("n").alias("least")).where("total > 1 and least = 1")
-    open_ = groups.join(unclear, "inner").select("one.*", F.least("n", F.lit(2)).cast("int").alias("weight"))
+    open_ = groups.join(unclear, "inner").select("one.*", (F.col("n") > 1).alias("equal"))
     return repeated.select("doc_id", "mark", "low", "high"), open_
 
 
@@ -125,14 +151,11 @@ def repeated_windows(spark: SparkSession, texts: DataFrame) -> tuple[DataFrame,
     ranges = materialize(spark, first.join(often, "inner"), "anchors").df
     key = ["doc_id", "mark"]
     suspects = materialize(spark, texts.join(ranges.select(*key).distinct(), key, "left_semi").distinct(), "suspects").df
-    found, open_ = _settle(ranges)
-    settled = [found]
-    for step in STEPS:
-        by_text = open_.groupBy(*key).agg(F.collect_list(F.struct("low", "high", "anchor", "weight")).alias("open"))
-        ranges = suspects.join(by_text, key).select(*key, "text", "open").mapInArrow(_smaller_ranges(step), RANGE_SCHEMA)
-        found, open_ = _settle(materialize(spark, ranges, "anchors").df)
-        settled.append(found)
-    return reduce(DataFrame.unionByName, settled), suspects
+    equal, open_ = _settle(ranges)
+    by_text = open_.groupBy(*key).agg(F.collect_list(F.struct("low", "high", "equal")).alias("open"))
+    pairs = suspects.join(by_text, key).select(*key, "text", "open").mapInArrow(_positions, POSITION_SCHEMA)
+    found = doubled(spark, materialize(spark, pairs, "ranks").df)
+    return equal.unionByName(found.select(*key, F.col("at").alias("low"), F.col("at").alias("high"))), suspects
 
 
 CUT_SCHEMA = "doc_id bigint, mark int, spans array<struct<start:int,end:int>>, kept binary"

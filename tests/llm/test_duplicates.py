@@ -4,7 +4,6 @@ import hashlib
 from collections import Counter
 
 import numpy as np
-import pytest
 
 from dimforge.llm import repeated_spans
 from dimforge.llm.decontamination import drop_leaking, find_leaks
@@ -67,10 +66,7 @@ def test_lines_within_one_edit_go(spark):
     assert {(r.mark, r.lines) for r in result} == {(7, "own")}
 
 
-@pytest.mark.parametrize("length", [400])
-def test_repeated_spans_match_every_window(spark, length):
-    shared, loop = words(5, 150), "ab" * 500
-    texts = [f"{words(6, 40)} {shared}", f"{shared[:420]} {words(7, 90)} {shared[200:]}", shared[:399], loop, None, "é" * 300, words(8, 300)]
+def assert_every_window_is_judged(spark, texts, length=400):
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[i : i + length] for d in data for i in range(len(d) - length + 1))
     rows = {r.doc_id: r for r in repeated_span_report(spark, documents(spark, texts)).collect()}
@@ -84,6 +80,26 @@ def test_repeated_spans_match_every_window(spark, length):
         assert (rows[k].n_bytes, rows[k].n_removed, rows[k].n_spans, rows[k].kept_sha256) == expected, k
 
 
+def test_repeated_spans_match_every_window(spark):
+    shared, loop = words(5, 150), "ab" * 500
+    texts = [f"{words(6, 40)} {shared}", f"{shared[:420]} {words(7, 90)} {shared[200:]}", shared[:399], loop, None, "é" * 300, words(8, 300)]
+    assert_every_window_is_judged(spark, texts)
+
+
+def test_overlapping_pieces_of_shared_texts_match_every_window(spark):
+    """Texts put together from slices of a few sources, so that copies begin and end everywhere."""
+    rng = np.random.default_rng(5)
+    sources = [words(20 + k, 250) for k in range(4)]
+    texts = []
+    for _ in range(60):
+        parts = []
+        for _ in range(rng.integers(1, 6)):
+            source, start = sources[rng.integers(4)], 50 * int(rng.integers(20))
+            parts.append(source[start : start + int(rng.integers(150, 900))])
+        texts.append("".join(parts))
+    assert_every_window_is_judged(spark, texts + texts[:9] + [texts[0] + texts[1]])
+
+
 def test_least_in_windows():
     values = np.random.default_rng(0).integers(0, 99, 500).astype(np.uint64)
     assert (repeated_spans.least_in_windows(values, 73) == [values[i : i + 73].min() for i in range(428)]).all()
