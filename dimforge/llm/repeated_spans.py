@@ -8,7 +8,8 @@ unique are dropped after every round, and the last round covers LENGTH bytes.
 Most positions never enter the first round.  The SEED-byte string with the least
 hash in a window of LENGTH bytes, its anchor, is the same in every copy of the
 window, so windows whose anchor is unique are unique.  Neighbouring windows with
-one anchor form a run, and of equal runs only one is ranked.
+one anchor form a run.  Runs that are equal throughout need no ranks, nor do equal
+blocks of the others, so ranks are for positions near the ends of a copy.
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ from dimforge.sources.storage import materialize
 LENGTH, SEED = 400, 128
 #: Length of the strings that the first ranks name; each round doubles it up to LENGTH.
 FIRST = 100
-RANGE_SCHEMA = "doc_id bigint, mark int, low int, high int, inner bigint, outer bigint"
+#: Neighbouring windows that are compared as a block before any is ranked.
+BLOCK = 8
+RANGE_SCHEMA = "doc_id bigint, mark int, low int, high int, anchor int, weight int, inner bigint, outer bigint"
 
 
 def least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
@@ -39,16 +42,16 @@ def least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(least[: len(least) - rest], least[rest:]) if rest else least
 
 
-def _ranges(ids: tuple, low, high, inner, outer) -> pa.RecordBatch:
+def _ranges(ids: tuple, low, high, anchor, weight, inner, outer) -> pa.RecordBatch:
     n = len(low)
     columns = [pa.array([ids[0]] * n, pa.int64()), pa.array([ids[1]] * n, pa.int32())]
-    columns += [pa.array(np.asarray(c).astype(np.int32)) for c in (low, high)]
+    columns += [pa.array(np.asarray(c).astype(np.int32)) for c in (low, high, anchor, weight)]
     columns += [pa.array(c.view(np.int64)) for c in (inner, outer)]
-    return pa.RecordBatch.from_arrays(columns, ["doc_id", "mark", "low", "high", "inner", "outer"])
+    return pa.RecordBatch.from_arrays(columns, ["doc_id", "mark", "low", "high", "anchor", "weight", "inner", "outer"])
 
 
 def anchored(prefix: np.ndarray) -> tuple[np.ndarray, ...]:
-    """All windows of a text in runs with one anchor: first and last start, and hashes of the seed and of the run."""
+    """All windows of a text in runs with one anchor: first and last start, anchor, and hashes of the seed and of the run."""
     at = np.arange(len(prefix) - SEED)
     seed = span_hashes(prefix, at, at + SEED)
     # Half of the hash, then the position: the first of equal seeds is the anchor.
@@ -57,7 +60,7 @@ def anchored(prefix: np.ndarray) -> tuple[np.ndarray, ...]:
     low = np.flatnonzero(np.diff(anchor, prepend=-1))
     high = np.concatenate([low[1:], [len(anchor)]]) - 1
     anchor = anchor[low]
-    return low, high, seed[anchor], _placed(span_hashes(prefix, low, high + LENGTH), anchor - low)
+    return low, high, anchor, seed[anchor], _placed(span_hashes(prefix, low, high + LENGTH), anchor - low)
 
 
 def _placed(hashes: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -70,7 +73,26 @@ def _first_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for doc_id, mark, text in zip(given.column(0).to_pylist(), given.column(1).to_pylist(), given.column(2)):
             data = np.frombuffer(text.as_py(), np.uint8)
             if len(data) >= LENGTH:
-                yield _ranges((doc_id, mark), *anchored(prefix_hashes(data)))
+                low, high, anchor, inner, outer = anchored(prefix_hashes(data))
+                yield _ranges((doc_id, mark), low, high, anchor, np.ones(len(low)), inner, outer)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Open ranges, split at every BLOCK-th distance from the anchor."""
+    for given in batches:
+        for row in zip(*given.columns):
+            doc_id, mark, text, open_ = (v.as_py() for v in row)
+            prefix = prefix_hashes(np.frombuffer(text, np.uint8))
+            low, high, anchor, weight = np.array([tuple(r.values()) for r in open_], np.int64).T
+            first = (anchor - high) // BLOCK
+            n = (anchor - low) // BLOCK - first + 1
+            of = np.repeat(np.arange(len(n)), n)
+            near = (first[of] + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)) * BLOCK
+            anchor = anchor[of]
+            low, high = np.maximum(low[of], anchor - near - BLOCK + 1), np.minimum(high[of], anchor - near)
+            inner = _placed(span_hashes(prefix, anchor - near, anchor - near - BLOCK + 1 + LENGTH), near)
+            outer = _placed(span_hashes(prefix, low, high + LENGTH), anchor - low)
+            yield _ranges((doc_id, mark), low, high, anchor, weight[of], inner, outer)
 
 
 POSITION_SCHEMA = "doc_id bigint, mark int, at int, copied int, rank bigint, next bigint"
@@ -92,7 +114,7 @@ def _positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 end = run["high"] + LENGTH
                 for low in range(run["low"], run["low"] + LENGTH, 2 * FIRST):
                     high = low + run["high"] - run["low"] + 1
-                    reach = end - np.arange(low, high) if run["equal"] else 0
+                    reach = end - np.arange(low, high) if run["weight"] > 1 else 0
                     copied[low:high] = np.maximum(copied[low:high], reach)
             at = np.flatnonzero(copied >= 0)
             ranks = [span_hashes(prefix, at + k, at + k + FIRST).view(np.int64) for k in (0, FIRST)]
@@ -122,18 +144,18 @@ def doubled(spark: SparkSession, pairs: DataFrame) -> DataFrame:
 
 
 def _settle(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Ranges whose every window repeats, and those whose windows need ranks.
+    """Ranges whose every window repeats, and those to look at more closely.
 
     ``inner`` is common to a range's windows, so they are unique if it is;
     ``outer`` holds them all, so they repeat if it does.  Of ranges with equal
-    ``outer`` one goes on, marked ``equal``, if others with its ``inner`` are open.
+    ``outer`` one goes on, counting twice, if others with its ``inner`` are open.
     """
     groups = ranges.groupBy("inner", "outer").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "mark", "low", "high")).alias("one")
+        F.sum("weight").alias("n"), F.min(F.struct("doc_id", "mark", "low", "high", "anchor")).alias("one")
     )
     repeated = ranges.join(groups.where("n > 1").select("inner", "outer"), ["inner", "outer"], "left_semi")
     unclear = groups.groupBy("inner").agg(F.sum("n").alias("total"), F.min("n").alias("least")).where("total > 1 and least = 1")
-    open_ = groups.join(unclear, "inner").select("one.*", (F.col("n") > 1).alias("equal"))
+    open_ = groups.join(unclear, "inner").select("one.*", F.least("n", F.lit(2)).cast("int").alias("weight"))
     return repeated.select("doc_id", "mark", "low", "high"), open_
 
 
@@ -144,6 +166,12 @@ def _identified(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce(doc_id, F.lit(0)).alias("doc_id"), F.hash(doc_id.isNull(), text).alias("mark"), text.alias("text"), doc_id.alias("given_id"))
 
 
+def _with_texts(texts: DataFrame, open_: DataFrame) -> DataFrame:
+    """Texts with their open ranges: doc_id, mark, text and open."""
+    by_text = open_.groupBy("doc_id", "mark").agg(F.collect_list(F.struct("low", "high", "anchor", "weight")).alias("open"))
+    return texts.join(by_text, ["doc_id", "mark"]).select("doc_id", "mark", "text", "open")
+
+
 def repeated_windows(spark: SparkSession, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Starts of windows that stand elsewhere too (doc_id, mark, low, high), and the texts that may hold any."""
     first = materialize(spark, texts.mapInArrow(_first_ranges, RANGE_SCHEMA), "anchors").df
@@ -151,11 +179,13 @@ def repeated_windows(spark: SparkSession, texts: DataFrame) -> tuple[DataFrame,
     ranges = materialize(spark, first.join(often, "inner"), "anchors").df
     key = ["doc_id", "mark"]
     suspects = materialize(spark, texts.join(ranges.select(*key).distinct(), key, "left_semi").distinct(), "suspects").df
-    equal, open_ = _settle(ranges)
-    by_text = open_.groupBy(*key).agg(F.collect_list(F.struct("low", "high", "equal")).alias("open"))
-    pairs = suspects.join(by_text, key).select(*key, "text", "open").mapInArrow(_positions, POSITION_SCHEMA)
+    runs, open_ = _settle(ranges)
+    blocks = _with_texts(suspects, open_).mapInArrow(_blocks, RANGE_SCHEMA)
+    blocks, open_ = _settle(materialize(spark, blocks, "anchors").df)
+    pairs = _with_texts(suspects, open_).mapInArrow(_positions, POSITION_SCHEMA)
     found = doubled(spark, materialize(spark, pairs, "ranks").df)
-    return equal.unionByName(found.select(*key, F.col("at").alias("low"), F.col("at").alias("high"))), suspects
+    single = found.select(*key, F.col("at").alias("low"), F.col("at").alias("high"))
+    return runs.unionByName(blocks).unionByName(single), suspects
 
 
 CUT_SCHEMA = "doc_id bigint, mark int, spans array<struct<start:int,end:int>>, kept binary"
