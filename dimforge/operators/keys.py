@@ -13,6 +13,7 @@ sides; adaptive execution then splits skewed partitions of the large side.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,15 +80,16 @@ def dense_key_by_number(
     key_name: str,
     order_col: str,
     start: int = 1,
-    rows_per_bucket: int = 2_000_000,
-    max_buckets: int = 1 << 16,
+    rows_per_bucket: int = 50_000,
+    max_buckets: int = 1 << 12,
     key_type: str = "bigint",
 ) -> DataFrame:
     """Rank rows by a unique integer column without nulls, e.g. a load sequence number.
 
     One small aggregate (min, max, count) decides the plan.  When the values
     are contiguous the rank is ``value - min + start`` and needs no shuffle;
-    otherwise equal-width ranges of the value serve as buckets.
+    otherwise ranges of the value serve as buckets.  Each holds about
+    ``rows_per_bucket`` rows, however large the gaps in the sequence are.
     """
     stats = df.agg(
         F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(order_col).alias("n")
@@ -97,10 +99,20 @@ def dense_key_by_number(
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
     if hi - lo + 1 == n:
         return df.withColumn(key_name, (F.col(order_col) - F.lit(lo) + F.lit(start)).cast(key_type))
-    buckets = max(1, min(max_buckets, -(-n // rows_per_bucket)))
-    width = max(1, -(-(hi - lo + 1) // buckets))
-    bucket = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("bigint")
-    return with_dense_key(df, key_name, [order_col], bucket, start, key_type)
+    ranges = max(2, min(max_buckets, -(-n // rows_per_bucket)))
+    ranged = with_even_ranges(df, "_range", order_col, ranges)
+    return with_dense_key(ranged, key_name, [order_col], F.col("_range"), start, key_type).drop("_range")
+
+
+def with_even_ranges(df: DataFrame, name: str, number: str, ranges: int) -> DataFrame:
+    """Add ``name``: the value range of ``number`` a row lies in, rising with it, NULL for NULL.
+
+    The ranges end at approximate quantiles, so each holds about equally many rows.
+    """
+    cuts = df.approxQuantile(number, [i / ranges for i in range(1, ranges)], 1 / (4 * ranges))
+    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    ranged = Bucketizer(splits=splits, inputCol=number, outputCol=name, handleInvalid="keep").transform(df)
+    return ranged.withColumn(name, F.when(F.col(number).isNotNull(), F.col(name)))
 
 
 def lookup_key(

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from dimforge.operators import keys
 from dimforge.operators.dedup import exact_duplicate_groups, keep_first
 from dimforge.operators.keys import dense_key_by_digest, dense_key_by_number, dense_key_by_text
 from dimforge.operators.quality import orphan_count
@@ -35,6 +36,22 @@ def test_number_key_with_gaps_and_contiguous(spark):
     assert got == {s: s - 4 for s in range(5, 105)}
 
 
+def test_number_key_splits_rows_evenly_despite_a_huge_gap(spark, monkeypatch):
+    ids = [*range(1, 4001), 10**15, 10**15 + 7]
+    df = spark.createDataFrame([(i,) for i in ids], "sid long")
+    largest = []
+
+    def numbered(rows, key_name, order_by, bucket, *args):
+        largest.append(rows.groupBy(bucket.alias("b")).count().agg(F.max("count")).first()[0])
+        return with_dense_key(rows, key_name, order_by, bucket, *args)
+
+    with_dense_key = keys.with_dense_key
+    monkeypatch.setattr(keys, "with_dense_key", numbered)
+    got = {r.sid: r.k for r in dense_key_by_number(df, "k", "sid", rows_per_bucket=100).collect()}
+    assert got == {s: i + 1 for i, s in enumerate(ids)}
+    assert largest[0] <= 200
+
+
 def test_keep_first_matches_window_rank_with_a_hot_key(spark):
     rng = random.Random(2)
     # A third of the rows share one key.
