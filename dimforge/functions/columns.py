@@ -103,12 +103,6 @@ def natural_key(*parts: str | Column) -> Column:
     return F.md5(F.concat_ws(KEY_SEPARATOR, *pieces))
 
 
-def natural_key_of_clean(*parts: str | Column) -> Column:
-    """Same key as :func:`natural_key` for parts that are already clean."""
-    pieces = [F.coalesce(F.lower(_col(p)), F.lit(NULL_KEY_PART)) for p in parts]
-    return F.md5(F.concat_ws(KEY_SEPARATOR, *pieces))
-
-
 def _fail_if_unparsed(value: Column, parsed: Column, what: str) -> Column:
     """Raise when a non-NULL ``value`` did not give a ``parsed`` value."""
     message = F.concat(F.lit(f"unparseable {what}: '"), value, F.lit("'"))

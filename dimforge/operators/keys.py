@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from dimforge.functions.columns import byte_prefix_bucket, hex_prefix_bucket
 from dimforge.sources.storage import materialize
@@ -62,10 +63,10 @@ def with_dense_key(
 
 
 def dense_key_by_digest(df: DataFrame, key_name: str, digest_col: str, start: int = 1) -> DataFrame:
-    """Rank rows by an MD5 hex column, bucketed on its leading hex digits."""
-    return with_dense_key(
-        df, key_name, [digest_col], hex_prefix_bucket(digest_col, KEY_BUCKET_DIGITS), start
-    )
+    """Rank rows by an MD5 column, as hex text or bytes, bucketed on its leading hex digits."""
+    binary = isinstance(df.schema[digest_col].dataType, BinaryType)
+    digits = F.hex(digest_col) if binary else F.col(digest_col)
+    return with_dense_key(df, key_name, [digest_col], hex_prefix_bucket(digits, KEY_BUCKET_DIGITS), start)
 
 
 def dense_key_by_text(

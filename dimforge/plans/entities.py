@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dimforge.functions.columns import clean, natural_key, to_date, to_decimal, to_int
 from dimforge.operators.dedup import keep_first
-from dimforge.operators.keys import dense_key_by_digest
+from dimforge.operators.keys import dense_key_by_digest, lookup_key
 
 
 @dataclass(frozen=True)
@@ -53,6 +53,8 @@ class EntitySpec:
     attributes: tuple[Attribute, ...]
     # Clean raw columns carried from the first row only to resolve links.
     link_columns: tuple[str, ...] = field(default=())
+    # Entities of the same row that this one refers to, carried as their digest.
+    parents: tuple[EntitySpec, ...] = field(default=())
 
     @property
     def table(self) -> str:
@@ -70,6 +72,14 @@ class EntitySpec:
         """The row's natural key, NULL when the identifying column is blank."""
         return F.when(clean(self.required).isNotNull(), natural_key(*self.key_columns))
 
+    @property
+    def digest(self) -> str:
+        return f"_{self.entity}_digest"
+
+    def digest_expr(self) -> Column:
+        """The natural key as 16 bytes, half of its text: what rows carry through shuffles."""
+        return F.unhex(self.natural_key_expr()).alias(self.digest)
+
 
 def entity_dimension(raw: DataFrame, spec: EntitySpec, strict: bool = False) -> DataFrame:
     """One row per natural key, attributes from the key's first raw row.
@@ -77,18 +87,38 @@ def entity_dimension(raw: DataFrame, spec: EntitySpec, strict: bool = False) ->
     Rows whose identifying column is blank are dropped first.  Typed values
     are computed on every kept row, so a strict build fails on any bad value
     a kept row holds, not only on the first row's.  Keys rank the natural
-    key ascending from 1.
+    key ascending from 1.  Only digests are sorted for that: reading the key
+    columns again costs less than moving whole rows once more.
     """
-    nk = spec.natural_key
     attrs = [a.expr(strict).alias(a.name) for a in spec.attributes]
     links = [clean(c).alias(f"_link_{c}") for c in spec.link_columns]
-    rows = raw.select(
-        F.col("source_row_id"), spec.natural_key_expr().alias(nk), *attrs, *links
-    ).where(F.col(nk).isNotNull())
-    carried = [a.name for a in spec.attributes] + [f"_link_{c}" for c in spec.link_columns]
-    first = keep_first(rows, nk, "source_row_id", carried)
-    keyed = dense_key_by_digest(first, spec.key, nk)
-    return keyed.select(spec.key, nk, *carried)
+    parents = [p.digest_expr() for p in spec.parents]
+    rows = raw.select("source_row_id", spec.digest_expr(), *attrs, *links, *parents)
+    carried = [c for c in rows.columns if c not in ("source_row_id", spec.digest)]
+    first = keep_first(rows.where(F.col(spec.digest).isNotNull()), spec.digest, "source_row_id", carried)
+    members = raw.select(spec.digest_expr()).where(F.col(spec.digest).isNotNull()).distinct()
+    keyed = first.join(dense_key_by_digest(members, spec.key, spec.digest), spec.digest)
+    return keyed.select(spec.key, F.lower(F.hex(spec.digest)).alias(spec.natural_key), *carried)
+
+
+def lookup_entity(df: DataFrame, dim: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Replace the digest of an entity in ``df`` by its surrogate key in ``dim``, NULL without a match."""
+    side = dim.select(F.unhex(spec.natural_key).alias("_digest"), spec.key)
+    return lookup_key(df, side, "_digest", spec.key, left_on=[spec.digest]).drop(spec.digest)
+
+
+def lookup_entities(df: DataFrame, dims: dict[str, DataFrame], specs: tuple[EntitySpec, ...]) -> DataFrame:
+    """:func:`lookup_entity` for several entities, those with the fewest members first.
+
+    Their small dimensions are broadcast, so their digests are gone before the
+    first join that has to shuffle ``df``.
+    """
+    for spec in sorted(specs, key=lambda s: FEWEST_FIRST.index(s.entity)):
+        df = lookup_entity(df, dims[spec.table], spec)
+    return df
+
+
+FEWEST_FIRST = ("store", "supplier", "seller", "product", "customer", "pet")
 
 
 CUSTOMER_KEY_COLUMNS = ("sale_customer_id", "customer_email")
@@ -278,7 +308,8 @@ SNOW_SELLER = EntitySpec(
         text("seller_email"),
         text("seller_postal_code"),
     ),
-    link_columns=("seller_country", *STORE_KEY_COLUMNS),
+    link_columns=("seller_country",),
+    parents=(SNOW_STORE,),
 )
 
 SNOW_PRODUCT = EntitySpec(
@@ -300,7 +331,8 @@ SNOW_PRODUCT = EntitySpec(
         Attribute("product_release_date", "product_release_date", "date"),
         Attribute("product_expiry_date", "product_expiry_date", "date"),
     ),
-    link_columns=("product_category", "pet_category", "product_brand", *SUPPLIER_KEY_COLUMNS),
+    link_columns=("product_category", "pet_category", "product_brand"),
+    parents=(SNOW_SUPPLIER,),
 )
 
 SNOW_PET = EntitySpec(
@@ -308,5 +340,6 @@ SNOW_PET = EntitySpec(
     PET_KEY_COLUMNS,
     "customer_pet_name",
     (text("pet_name", "customer_pet_name"), text("pet_breed", "customer_pet_breed")),
-    link_columns=("customer_pet_type", "sale_customer_id", "customer_email"),
+    link_columns=("customer_pet_type",),
+    parents=(SNOW_CUSTOMER,),
 )

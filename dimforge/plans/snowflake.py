@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from dimforge.functions.columns import (
     clean,
-    natural_key_of_clean,
     to_date,
     to_decimal,
     to_int,
@@ -27,10 +26,10 @@ from dimforge.plans.entities import (
     SNOW_SELLER,
     SNOW_STORE,
     SNOW_SUPPLIER,
-    STORE_KEY_COLUMNS,
-    SUPPLIER_KEY_COLUMNS,
     EntitySpec,
     entity_dimension,
+    lookup_entities,
+    lookup_entity,
 )
 from dimforge.plans.star import Sink, scratch_sink
 from dimforge.sources.tables import read_raw_sales
@@ -153,18 +152,11 @@ def customer_dimension(raw: DataFrame, t: dict) -> DataFrame:
     )
 
 
-def _key_of_links(cols: tuple[str, ...], required: str) -> F.Column:
-    links = [f"_link_{c}" for c in cols]
-    return F.when(F.col(f"_link_{required}").isNotNull(), natural_key_of_clean(*links))
-
-
 def seller_dimension(raw: DataFrame, t: dict) -> DataFrame:
     d = _entity(raw, SNOW_SELLER)
     d = _link(d, t, "dim_country", ["country_name"], "country_key",
               ["_link_seller_country"], "seller_country_key")
-    d = d.withColumn("_store_nk", _key_of_links(STORE_KEY_COLUMNS, "store_name"))
-    d = _link(d, t, "dim_store", ["store_natural_key"], "store_key", ["_store_nk"],
-              "store_key")
+    d = lookup_entity(d, t["dim_store"], SNOW_STORE)
     return d.select(
         "seller_key", "seller_natural_key", "source_seller_id", "seller_first_name",
         "seller_last_name", "seller_email", "seller_country_key", "seller_postal_code",
@@ -181,9 +173,7 @@ def product_dimension(raw: DataFrame, t: dict) -> DataFrame:
     ):
         key, name, _ = SINGLE_LOOKUPS[table]
         d = _link(d, t, table, [name], key, [f"_link_{raw_col}"], key)
-    d = d.withColumn("_supplier_nk", _key_of_links(SUPPLIER_KEY_COLUMNS, "supplier_name"))
-    d = _link(d, t, "dim_supplier", ["supplier_natural_key"], "supplier_key",
-              ["_supplier_nk"], "supplier_key")
+    d = lookup_entity(d, t["dim_supplier"], SNOW_SUPPLIER)
     return d.select(
         "product_key", "product_natural_key", "source_product_id", "product_name",
         "product_category_key", "pet_category_key", "brand_key", "supplier_key",
@@ -197,15 +187,7 @@ def pet_dimension(raw: DataFrame, t: dict) -> DataFrame:
     d = _entity(raw, SNOW_PET)
     d = _link(d, t, "dim_pet_type", ["pet_type_name"], "pet_type_key",
               ["_link_customer_pet_type"], "pet_type_key")
-    d = d.withColumn(
-        "_customer_nk",
-        F.when(
-            F.col("_link_customer_email").isNotNull(),
-            natural_key_of_clean("_link_sale_customer_id", "_link_customer_email"),
-        ),
-    )
-    d = _link(d, t, "dim_customer", ["customer_natural_key"], "customer_key",
-              ["_customer_nk"], "customer_key")
+    d = lookup_entity(d, t["dim_customer"], SNOW_CUSTOMER)
     return d.select("pet_key", "pet_natural_key", "pet_name", "pet_type_key", "pet_breed",
                     "customer_key")
 
@@ -223,18 +205,19 @@ def snow_fact(raw: DataFrame, t: dict, loaded_at=None) -> DataFrame:
         to_date(clean("sale_date"), strict=True, what="sale_date").alias("sale_date"),
         to_int(clean("sale_quantity"), strict=True, what="sale_quantity").alias("sale_quantity"),
         total.alias("_total"),
-        *[s.natural_key_expr().alias(s.natural_key) for s in SNOW_ENTITIES],
+        *[s.digest_expr() for s in SNOW_ENTITIES],
     )
-    # Numbered before the lookups, so that counting the rows joins nothing.
-    staged = dense_key_by_number(staged, "sale_key", "source_row_id")
-    for spec in SNOW_ENTITIES:
-        staged = lookup_key(staged, t[spec.table], spec.natural_key, spec.key)
     staged = staged.select(
         "*",
         F.round(F.col("_total"), 2).cast("decimal(12,2)").alias("sale_total_price"),
         F.round(F.try_divide(F.col("_total"), F.col("sale_quantity")), 2)
         .cast("decimal(12,2)")
         .alias("sale_unit_price"),
+    ).drop("_total")
+    # Numbered before the lookups, so that counting the rows joins nothing.
+    staged = dense_key_by_number(staged, "sale_key", "source_row_id")
+    staged = lookup_entities(staged, t, SNOW_ENTITIES).select(
+        "*",
         (F.lit(loaded_at).cast("timestamp_ntz") if loaded_at is not None
          else F.localtimestamp()).alias("loaded_at"),
     )

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.functions.columns import clean, to_date, to_decimal, to_int, unit_price
-from dimforge.operators.keys import dense_key_by_number, lookup_key
-from dimforge.plans.entities import STAR_BUILD_ORDER, STAR_ENTITIES, EntitySpec, entity_dimension
+from dimforge.operators.keys import dense_key_by_number
+from dimforge.plans.entities import STAR_BUILD_ORDER, STAR_ENTITIES, EntitySpec, entity_dimension, lookup_entities
 from dimforge.plans.catalog import Model, build_in_levels, cached_model
 from dimforge.sources.storage import materialize
 from dimforge.sources.tables import read_raw_sales
@@ -83,18 +83,11 @@ def star_fact(raw: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         to_date(clean("sale_date")).alias("sale_date"),
         to_int(clean("sale_quantity")).alias("sale_quantity"),
         to_decimal(clean("sale_total_price"), 18, 2).alias("sale_total_price"),
-        *[s.natural_key_expr().alias(s.natural_key) for s in STAR_ENTITIES],
+        *[s.digest_expr() for s in STAR_ENTITIES],
     )
     # Numbered before the lookups, so that counting the rows joins nothing.
     staged = dense_key_by_number(staged, "sale_key", "source_row_id")
-    for spec in STAR_ENTITIES:
-        staged = lookup_key(
-            staged,
-            dims[spec.table],
-            spec.natural_key,
-            spec.key,
-        )
-    staged = staged.withColumn(
+    staged = lookup_entities(staged, dims, STAR_ENTITIES).withColumn(
         "sale_unit_price", unit_price("sale_total_price", "sale_quantity").cast("decimal(18,2)")
     )
     return staged.select(*FACT_COLUMNS)
@@ -107,7 +100,7 @@ def scratch_sink(spark: SparkSession, label: str) -> Sink:
     """Write each table to the shared scratch area and read it back."""
 
     def sink(name: str, df: DataFrame) -> tuple[DataFrame, int]:
-        m = materialize(spark, df, label, name)
+        m = materialize(spark, df, label, name, compression="zstd")
         return m.df, m.rows
 
     return sink

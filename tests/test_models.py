@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimforge.operators.aggregates import pearson
+from dimforge.plans import entities, snowflake
+from dimforge.plans import star as star_plans
 from dimforge.plans.snowflake import build_snowflake
 from dimforge.plans.star import build_star
 from dimforge.plans.star_reports import (
@@ -115,3 +117,24 @@ def test_strict_load_fails_before_writing(spark):
     from dimforge.sources.storage import path_exists
 
     assert not path_exists(spark, target)
+
+
+def test_only_digests_are_ranked_and_carried_through_joins(spark, edge_raw, monkeypatch):
+    ranked, numbered = [], []
+
+    def by_digest(df, *args):
+        ranked.append(df.columns)
+        return rank(df, *args)
+
+    def by_number(df, *args):
+        numbered.append({f.name for f in df.schema if f.dataType.simpleString() == "string"})
+        return number(df, *args)
+
+    rank, number = entities.dense_key_by_digest, star_plans.dense_key_by_number
+    monkeypatch.setattr(entities, "dense_key_by_digest", by_digest)
+    for plans in (star_plans, snowflake):
+        monkeypatch.setattr(plans, "dense_key_by_number", by_number)
+    build_star(spark, edge_raw)
+    build_snowflake(spark, edge_raw)
+    assert len(ranked) == 12 and all(len(columns) == 1 for columns in ranked)
+    assert numbered == [set(), set()]
