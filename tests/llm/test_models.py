@@ -70,3 +70,18 @@ def test_all_trusted_documents_teach_the_model(spark, monkeypatch):
     labels = docs.selectExpr("doc_id", "1 as quality", "0 as toxic")
     classify_quality(spark, docs, labels)
     assert max(taught) == docs.where("pmod(xxhash64(doc_id), 5) != 0").count() > 200_000
+
+
+def test_choosing_labelled_documents_shuffles_no_text(spark):
+    docs = spark.range(-30_000, 30_000).selectExpr("id as doc_id", "'ab' as text", "'xx' as lang").union(spark.sql("select null, 'ab', 'xx'"))
+    labels = docs.where("doc_id % 3 = 0").selectExpr("doc_id", "1 as quality", "0 as toxic")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "40000")
+    try:
+        chosen = perplexity.teaching_documents(docs, labels, perplexity.GOOD)
+        got = sorted(r.doc_id for r in chosen.collect())
+        plan = chosen._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == [r.doc_id for r in labels.where("pmod(xxhash64(doc_id), 5) != 0").orderBy("doc_id").collect()]
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
