@@ -33,20 +33,26 @@ def with_dense_key(
     bucket: Column,
     start: int = 1,
     key_type: str = "int",
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``key_name`` = 1-based rank of the rows in ``order_by`` order.
 
     ``bucket`` must be monotone in the order (every row of a smaller bucket
     sorts before every row of a larger one).  Ranks are dense when the order
     columns are unique, which is the case for deduplicated dimensions.
+    ``counted`` has as many rows in every bucket as ``df``, but costs little to read.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    # The rows feed two branches (bucket sizes and numbering).  Writing them
-    # once to the shared scratch area keeps the upstream scan, hashing and
-    # shuffles from running twice; the optimizer prunes the size branch to a
-    # different plan, so shuffle reuse cannot do this.
-    b = materialize(df.sparkSession, df.withColumn("_bucket", bucket), "dense_key").df
-    sizes = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    b = df.withColumn("_bucket", bucket)
+    if counted is None:
+        # The rows feed two branches (bucket sizes and numbering).  Writing them
+        # once to the shared scratch area keeps the upstream scan, hashing and
+        # shuffles from running twice; the optimizer prunes the size branch to a
+        # different plan, so shuffle reuse cannot do this.
+        b = counted = materialize(df.sparkSession, b, "dense_key").df
+    else:
+        counted = counted.withColumn("_bucket", bucket)
+    sizes = counted.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     running = Window.orderBy(F.col("_bucket").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -81,6 +87,7 @@ def dense_key_by_number(
     key_name: str,
     order_col: str,
     start: int = 1,
+    numbers: DataFrame | None = None,
     rows_per_bucket: int = 50_000,
     max_buckets: int = 1 << 12,
     key_type: str = "bigint",
@@ -89,10 +96,13 @@ def dense_key_by_number(
 
     One small aggregate (min, max, count) decides the plan.  When the values
     are contiguous the rank is ``value - min + start`` and needs no shuffle;
-    otherwise ranges of the value serve as buckets.  Each holds about
+    otherwise ranges between approximate quantiles serve as buckets.  Each holds about
     ``rows_per_bucket`` rows, however large the gaps in the sequence are.
+    ``numbers`` holds the same numbers as ``df`` where reading them there costs
+    joins: the rows are then counted in it, and ``df`` is computed once.
     """
-    stats = df.agg(
+    source = df if numbers is None else numbers.select(order_col)
+    stats = source.agg(
         F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(order_col).alias("n")
     ).first()
     if stats is None or stats["n"] == 0:
@@ -101,16 +111,15 @@ def dense_key_by_number(
     if hi - lo + 1 == n:
         return df.withColumn(key_name, (F.col(order_col) - F.lit(lo) + F.lit(start)).cast(key_type))
     ranges = max(2, min(max_buckets, -(-n // rows_per_bucket)))
-    ranged = with_even_ranges(df, "_range", order_col, ranges)
-    return with_dense_key(ranged, key_name, [order_col], F.col("_range"), start, key_type).drop("_range")
+    cuts = source.approxQuantile(order_col, [i / ranges for i in range(1, ranges)], 1 / (4 * ranges))
+    ranged = with_ranges(df, "_range", order_col, cuts)
+    counted = None if numbers is None else with_ranges(source, "_range", order_col, cuts)
+    keyed = with_dense_key(ranged, key_name, [order_col], F.col("_range"), start, key_type, counted)
+    return keyed.drop("_range")
 
 
-def with_even_ranges(df: DataFrame, name: str, number: str, ranges: int) -> DataFrame:
-    """Add ``name``: the value range of ``number`` a row lies in, rising with it, NULL for NULL.
-
-    The ranges end at approximate quantiles, so each holds about equally many rows.
-    """
-    cuts = df.approxQuantile(number, [i / ranges for i in range(1, ranges)], 1 / (4 * ranges))
+def with_ranges(df: DataFrame, name: str, number: str, cuts: list[float]) -> DataFrame:
+    """Add ``name``: the range between two ``cuts`` that ``number`` lies in, rising with it, NULL for NULL."""
     splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
     ranged = Bucketizer(splits=splits, inputCol=number, outputCol=name, handleInvalid="keep").transform(df)
     return ranged.withColumn(name, F.when(F.col(number).isNotNull(), F.col(name)))

@@ -8,6 +8,7 @@ DataFrame, so the star and snowflake models share a single code path.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,20 +102,44 @@ def entity_dimension(raw: DataFrame, spec: EntitySpec, strict: bool = False) ->
     return keyed.select(spec.key, F.lower(F.hex(spec.digest)).alias(spec.natural_key), *carried)
 
 
-def lookup_entity(df: DataFrame, dim: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Replace the digest of an entity in ``df`` by its surrogate key in ``dim``, NULL without a match."""
-    side = dim.select(F.unhex(spec.natural_key).alias("_digest"), spec.key)
+def lookup_entity(df: DataFrame, dim: DataFrame, spec: EntitySpec, hashed: bool = False) -> DataFrame:
+    """Replace the digest of an entity in ``df`` by its surrogate key in ``dim``, NULL without a match.
+
+    With ``hashed``, ``df`` holds :func:`digest_hash` in place of the digest.
+    """
+    digest = F.unhex(spec.natural_key)
+    side = dim.select((digest_hash(digest) if hashed else digest).alias("_digest"), spec.key)
     return lookup_key(df, side, "_digest", spec.key, left_on=[spec.digest]).drop(spec.digest)
 
 
+def digest_hash(digest: Column) -> Column:
+    """Eight bytes in place of the sixteen of a digest, NULL for NULL."""
+    return F.when(digest.isNotNull(), F.xxhash64(digest))
+
+
+def with_shared_hashes(dims: dict[str, DataFrame], specs: tuple[EntitySpec, ...]) -> set[str]:
+    """The entities of which two members have the same :func:`digest_hash`; hardly ever any."""
+    hashes = [
+        dims[s.table].select(F.lit(s.entity).alias("entity"), digest_hash(F.unhex(s.natural_key)).alias("hash"))
+        for s in specs
+    ]
+    counts = reduce(DataFrame.unionByName, hashes).groupBy("entity", "hash").count()
+    return {row.entity for row in counts.where("count > 1").select("entity").distinct().collect()}
+
+
 def lookup_entities(df: DataFrame, dims: dict[str, DataFrame], specs: tuple[EntitySpec, ...]) -> DataFrame:
     """:func:`lookup_entity` for several entities, those with the fewest members first.
 
     Their small dimensions are broadcast, so their digests are gone before the
-    first join that has to shuffle ``df``.
+    first join that has to shuffle ``df``.  ``dims`` must have a member for every
+    digest in ``df``: where no two members share a hash, equal hashes then mean
+    equal digests, and only the hashes are shuffled.
     """
+    shared = with_shared_hashes(dims, specs)
+    hashed = [s for s in specs if s.entity not in shared]
+    df = df.withColumns({s.digest: digest_hash(F.col(s.digest)) for s in hashed})
     for spec in sorted(specs, key=lambda s: FEWEST_FIRST.index(s.entity)):
-        df = lookup_entity(df, dims[spec.table], spec)
+        df = lookup_entity(df, dims[spec.table], spec, spec in hashed)
     return df
 
 

@@ -214,9 +214,9 @@ def snow_fact(raw: DataFrame, t: dict, loaded_at=None) -> DataFrame:
         .cast("decimal(12,2)")
         .alias("sale_unit_price"),
     ).drop("_total")
-    # Numbered before the lookups, so that counting the rows joins nothing.
-    staged = dense_key_by_number(staged, "sale_key", "source_row_id")
-    staged = lookup_entities(staged, t, SNOW_ENTITIES).select(
+    staged = lookup_entities(staged, t, SNOW_ENTITIES)
+    # Numbered last, when rows are narrow; counted in the raw rows, which joins nothing.
+    staged = dense_key_by_number(staged, "sale_key", "source_row_id", 1, raw).select(
         "*",
         (F.lit(loaded_at).cast("timestamp_ntz") if loaded_at is not None
          else F.localtimestamp()).alias("loaded_at"),

@@ -85,9 +85,9 @@ def star_fact(raw: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         to_decimal(clean("sale_total_price"), 18, 2).alias("sale_total_price"),
         *[s.digest_expr() for s in STAR_ENTITIES],
     )
-    # Numbered before the lookups, so that counting the rows joins nothing.
-    staged = dense_key_by_number(staged, "sale_key", "source_row_id")
-    staged = lookup_entities(staged, dims, STAR_ENTITIES).withColumn(
+    staged = lookup_entities(staged, dims, STAR_ENTITIES)
+    # Numbered last, when rows are narrow; counted in the raw rows, which joins nothing.
+    staged = dense_key_by_number(staged, "sale_key", "source_row_id", 1, raw).withColumn(
         "sale_unit_price", unit_price("sale_total_price", "sale_quantity").cast("decimal(18,2)")
     )
     return staged.select(*FACT_COLUMNS)

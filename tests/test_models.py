@@ -138,3 +138,41 @@ def test_only_digests_are_ranked_and_carried_through_joins(spark, edge_raw, monk
     build_snowflake(spark, edge_raw)
     assert len(ranked) == 12 and all(len(columns) == 1 for columns in ranked)
     assert numbered == [set(), set()]
+
+
+def test_sales_are_numbered_after_their_digests_are_gone(spark, monkeypatch):
+    raw = raw_rows(spark, [{"source_row_id": i, "customer_email": f"c{i}@x.io"} for i in (4, 9, 2, 700)])
+    seen = []
+
+    def by_number(df, *args):
+        seen.append({f.dataType.simpleString() for f in df.schema})
+        return number(df, *args)
+
+    number = star_plans.dense_key_by_number
+    for plans in (star_plans, snowflake):
+        monkeypatch.setattr(plans, "dense_key_by_number", by_number)
+    for model in (build_star(spark, raw), build_snowflake(spark, raw)):
+        facts = {r.source_row_id: r.sale_key for r in model["fact_sales"].collect()}
+        assert facts == {2: 1, 4: 2, 9: 3, 700: 4}
+    assert len(seen) == 2 and not any("binary" in types for types in seen)
+
+
+@pytest.mark.parametrize("alike", [False, True])
+def test_members_are_told_apart_even_if_their_hashes_are_equal(spark, monkeypatch, alike):
+    raw = raw_rows(spark, [{"customer_email": f"c{i}@x.io"} for i in range(5)] + [{"customer_email": ""}])
+    carried = []
+
+    def lookup(df, *args):
+        carried.append(df.schema["_customer_digest"].dataType.simpleString())
+        return look_up(df, *args)
+
+    model = build_star(spark, raw)
+    look_up = entities.lookup_entity
+    monkeypatch.setattr(entities, "lookup_entity", lookup)
+    if alike:
+        monkeypatch.setattr(entities, "digest_hash", lambda digest: F.when(digest.isNotNull(), F.lit(1).cast("long")))
+    digests = raw.select("source_row_id", entities.STAR_CUSTOMER.digest_expr())
+    got = entities.lookup_entities(digests, model.tables, (entities.STAR_CUSTOMER,))
+    emails = got.join(model["dim_customer"], "customer_key", "left").select("source_row_id", "customer_email")
+    assert {tuple(r) for r in emails.collect()} == {(i + 1, f"c{i}@x.io") for i in range(5)} | {(6, None)}
+    assert carried == ["binary" if alike else "bigint"]

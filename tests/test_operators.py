@@ -52,6 +52,19 @@ def test_number_key_splits_rows_evenly_despite_a_huge_gap(spark, monkeypatch):
     assert largest[0] <= 200
 
 
+def test_rows_are_numbered_without_a_copy_when_their_numbers_can_be_read_elsewhere(spark, monkeypatch):
+    ids = [*range(1, 1001), *range(5000, 6000), 10**12]
+    numbers = spark.createDataFrame([(i,) for i in ids], "sid long")
+    df = numbers.join(numbers.select(F.col("sid").alias("other")), F.col("sid") == F.col("other") + 1, "left")
+
+    def copied(*args):
+        raise AssertionError("the joined rows were written to be counted")
+
+    monkeypatch.setattr(keys, "materialize", copied)
+    got = {r.sid: r.k for r in dense_key_by_number(df, "k", "sid", 3, numbers, rows_per_bucket=100).collect()}
+    assert got == {s: i + 3 for i, s in enumerate(ids)}
+
+
 def test_keep_first_matches_window_rank_with_a_hot_key(spark):
     rng = random.Random(2)
     # A third of the rows share one key.
